@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.motifs import vehicle_cycles
@@ -112,10 +112,10 @@ def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flight_date(df: DataFrame) -> F.Column:
+def flight_date() -> Column:
     """Calendar date of a typed flight row; NULL for an impossible date."""
     text = F.format_string("%04d-%02d-%02d", F.col("Year"), F.col("Month"), F.col("DayofMonth"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def tail_daily_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def tail_daily_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     typed = flight_typed_all(spark, data_dir)
     legs = typed.where((F.col("Cancelled") == F.lit(False)) & F.col("TailNum").isNotNull()).select(
-        "TailNum", flight_date(typed).alias("date"), "CRSDepTime", "file", "line_no", "Origin", "Dest", "DepDelay"
+        "TailNum", flight_date().alias("date"), "CRSDepTime", "file", "line_no", "Origin", "Dest", "DepDelay"
     )
     w = Window.partitionBy("TailNum", "date").orderBy("CRSDepTime", "file", "line_no")
     linked = legs.withColumn("prev_dest", F.lag("Dest").over(w))
@@ -159,7 +159,7 @@ def aircraft_round_trips(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         F.col("Origin").alias("src"),
         F.col("Dest").alias("dst"),
         "TailNum",
-        (F.datediff(flight_date(typed), start).cast("bigint") * 1440 + F.col("CRSDepTime")).alias("t"),
+        (F.datediff(flight_date(), start).cast("bigint") * 1440 + F.col("CRSDepTime")).alias("t"),
         "file",
         "line_no",
     ).where(F.col("t").isNotNull())
