@@ -61,28 +61,43 @@ def file_year(file: Column) -> Column:
     return F.regexp_extract(file, r"(?:^|/)([0-9]{4})/[^/]*$", 1).try_cast("int")
 
 
+def once(f: Column, test) -> Column:
+    """Evaluate ``test`` on the split fields ``f`` with the split computed once.
+
+    Filters are pushed below projections with the split substituted into
+    every reference; binding the array through a one-element ``forall``
+    keeps it a single evaluation per line.
+    """
+    return F.forall(F.array(f), test)
+
+
+def _passes_filter(a: Column) -> Column:
+    return (F.size(a) >= 22) & (F.get(a, 21) == "0") & (F.get(a, 17) == "ORD") & (F.get(a, 14) != "NA")
+
+
 def _ord_arrival(lines: DataFrame) -> DataFrame:
     """Lines passing the cleaning filter: not cancelled, into ORD, known arrival delay."""
-    f = with_fields(lines)
-    return f.where(
-        (F.size("f") >= 22) & (field(21) == "0") & (field(17) == "ORD") & (field(14) != "NA")
-    )
+    return with_fields(lines).where(once(F.col("f"), _passes_filter))
 
 
-def _clean_valid(i: int) -> Column:
-    pattern = DECIMAL_TEXT if i == 14 else INTEGER_TEXT
-    text = field(i)
-    ok = text.rlike(pattern)
+def _valid_number(text: Column, i: int) -> Column:
     if i == 14:
-        return ok & text.try_cast("double").isNotNull()
-    return ok & text.try_cast("int").isNotNull()
+        return F.coalesce(text.rlike(DECIMAL_TEXT) & text.try_cast("double").isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull(), F.lit(False))
+
+
+def _clean_valid(i: int) -> Column:
+    return _valid_number(field(i), i)
 
 
 def _clean_all_valid() -> Column:
-    cond = F.lit(True)
-    for i in CLEAN_CHECKED:
-        cond = cond & F.coalesce(_clean_valid(i), F.lit(False))
-    return cond
+    def test(a: Column) -> Column:
+        cond = F.lit(True)
+        for i in CLEAN_CHECKED:
+            cond = cond & _valid_number(F.get(a, i), i)
+        return cond
+
+    return once(F.col("f"), test)
 
 
 def clean_flights(lines: DataFrame) -> DataFrame:
@@ -153,31 +168,54 @@ def _missing_to_null(text: Column) -> Column:
     return F.when((text == "NA") | (text == ""), F.lit(None)).otherwise(text)
 
 
+INT_FIELDS = [i for i in range(N_FIELDS) if i not in TEXT_FIELDS and i not in FLAG_FIELDS]
+
+
+def _is_data_line(a: Column) -> Column:
+    return (F.size(a) >= N_FIELDS) & (F.get(a, 0) != "Year")
+
+
+def _integer_fields_valid(a: Column) -> Column:
+    """Every integer field is missing ('NA' or empty) or an optional minus and digits fitting an int."""
+    ints = F.array(*[F.get(a, i) for i in INT_FIELDS])
+    return F.forall(ints, lambda x: x.rlike("^(NA)?$") | (x.rlike(INTEGER_TEXT) & x.try_cast("int").isNotNull()))
+
+
+def _minutes(v: Column) -> Column:
+    rem = v % 100
+    return (((v - rem) / 100).cast("int") * 60 + rem).cast("int")
+
+
 def _typed_columns() -> tuple[list[Column], Column]:
-    """Typed column expressions of all 29 fields and the all-valid condition."""
+    """Typed columns of all 29 fields, read from ``g``, and the validity test on ``f``.
+
+    ``g`` holds the fields with 'NA' and empty text as NULL.  Rows are typed
+    only after the validity test, so integer fields need a plain cast.
+    """
     cols: list[Column] = []
-    valid = F.lit(True)
     for i, name in enumerate(HEADER_NAMES):
-        text = field(i)
-        if i == N_FIELDS - 1:
-            text = F.regexp_replace(text, "\r$", "")
-        text = _missing_to_null(text)
+        text = F.get(F.col("g"), i)
         if i in TEXT_FIELDS:
             cols.append(text.alias(name))
         elif i in FLAG_FIELDS:
-            cols.append(F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(text == "1").alias(name))
+            cols.append((text == "1").alias(name))
+        elif i in CLOCK_FIELDS:
+            cols.append(_minutes(text.try_cast("int")).alias(name))
         else:
-            number = integer_or_null(text)
-            valid = valid & (text.isNull() | number.isNotNull())
-            if i in CLOCK_FIELDS:
-                cols.append(minute_of_day(text).alias(name))
-            else:
-                cols.append(number.alias(name))
-    return cols, valid
+            cols.append(text.try_cast("int").alias(name))
+    return cols, once(F.col("f"), _integer_fields_valid)
+
+
+def _typed_input(lines: DataFrame) -> DataFrame:
+    """Distinct data lines with ``f`` (fields, a final carriage return removed) and ``g`` (missing as NULL)."""
+    split = F.split(F.regexp_replace("value", "\r$", ""), ",", -1)
+    rows = lines.distinct().select("file", "line_no", "value", split.alias("f"))
+    rows = rows.where(once(F.col("f"), _is_data_line))
+    return rows.withColumn("g", F.transform("f", lambda x: F.when(~x.isin("NA", ""), x)))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return with_fields(lines).where((F.size("f") >= N_FIELDS) & (field(0) != "Year"))
+    return with_fields(lines).where(once(F.col("f"), _is_data_line))
 
 
 def typed_flights(lines: DataFrame) -> DataFrame:
@@ -188,14 +226,13 @@ def typed_flights(lines: DataFrame) -> DataFrame:
     field are left to ``quarantined_typed_flights``.
     """
     cols, valid = _typed_columns()
-    rows = _data_lines(lines).where(valid).select("file", "line_no", *cols)
-    return rows.dropDuplicates(["file", "line_no"])
+    return _typed_input(lines).where(valid).select("file", "line_no", *cols)
 
 
 def quarantined_typed_flights(lines: DataFrame) -> DataFrame:
     """Data lines holding a non-integer in an integer field."""
     _, valid = _typed_columns()
-    return _data_lines(lines).where(~valid).select("file", "line_no", "value").dropDuplicates(["file", "line_no"])
+    return _typed_input(lines).where(~valid).select("file", "line_no", "value")
 
 
 def flight_typed_all(spark: SparkSession, data_dir: str) -> DataFrame:
