@@ -14,6 +14,7 @@ from wayline.operators.components import strong_components, weak_components
 from wayline.operators.pagerank import pagerank
 from wayline.operators.paths import shortest_paths
 from wayline.plans.flights import flight_typed_all
+from wayline.session import materialise
 from wayline.sources.tables import read_table
 
 
@@ -26,9 +27,15 @@ def flown_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_graph(spark: SparkSession, data_dir: str, edge_columns: tuple[str, ...] = ()) -> g.Graph:
-    """Airports as vertices (any code on an edge), flown legs as edges."""
+    """Airports as vertices (any code on an edge), flown legs as edges.
+
+    The edges are parsed from raw text once and written to the shared
+    folder, because the iterative jobs read them many times.
+    """
     legs = flown_legs(spark, data_dir)
-    return g.build_graph(legs, "Origin", "Dest", edge_columns)
+    edges = materialise(legs.select(F.col("Origin").alias("src"), F.col("Dest").alias("dst"), *edge_columns), "airport-edges")
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return g.Graph(vertices, edges)
 
 
 def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

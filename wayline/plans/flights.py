@@ -104,11 +104,12 @@ def clean_flights(lines: DataFrame) -> DataFrame:
     """Typed ORD arrivals with a known delay, one row per distinct line.
 
     The filter runs before the duplicate removal, so only the kept tenth of
-    the text is shuffled.  Lines with an unparsable number are excluded
+    the text is shuffled; repeated rows are whole-row copies, so they
+    collapse in a hash aggregate on the three raw columns.  Lines with an unparsable number are excluded
     here and listed by ``quarantined_flights``.
     """
-    kept = _ord_arrival(lines).where(_clean_all_valid())
-    typed = kept.select(
+    kept = _ord_arrival(lines).where(_clean_all_valid()).select("file", "line_no", "value").distinct()
+    typed = with_fields(kept).select(
         "file",
         "line_no",
         file_year(F.col("file")).alias("year"),
@@ -125,13 +126,13 @@ def clean_flights(lines: DataFrame) -> DataFrame:
         field(16).alias("Origin"),
         field(18).cast("int").alias("Distance"),
     )
-    return typed.dropDuplicates(["file", "line_no"])
+    return typed
 
 
 def quarantined_flights(lines: DataFrame) -> DataFrame:
     """ORD-arrival lines that pass the filter but hold an unparsable number."""
     bad = _ord_arrival(lines).where(~_clean_all_valid())
-    return bad.select("file", "line_no", "value").dropDuplicates(["file", "line_no"])
+    return bad.select("file", "line_no", "value").distinct()
 
 
 def flight_etl(spark: SparkSession, data_dir: str) -> DataFrame:
