@@ -185,3 +185,28 @@ def aircraft_round_trips(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         )
         .limit(n)
     )
+
+
+def airport_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and flight date: departures, arrivals and net change, over flown legs.
+
+    Each leg that was not cancelled counts as a departure at its origin and
+    an arrival at its destination on its scheduled date.
+    """
+    typed = flight_typed_all(spark, data_dir)
+    legs = typed.where(F.col("Cancelled") == F.lit(False)).select(flight_date().alias("day"), "Origin", "Dest")
+    moves = legs.select(
+        "day",
+        F.explode(
+            F.array(
+                F.struct(F.col("Origin").alias("airport"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("Dest").alias("airport"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        ).alias("m"),
+    ).select("day", "m.*")
+    flow = (
+        moves.where(F.col("airport").isNotNull() & F.col("day").isNotNull())
+        .groupBy("airport", "day")
+        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+    )
+    return flow.withColumn("net", F.col("arrivals") - F.col("departures"))

@@ -327,3 +327,29 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stack = ", ".join(f"'{name}', CAST({name} AS BIGINT)" for name in QUALITY_ISSUES)
     return wide.selectExpr(f"stack({len(QUALITY_ISSUES)}, {stack}) AS (issue, trips)")
+
+
+def bike_idle_gaps(spark: SparkSession, data_dir: str, long_idle_seconds: int = 86400) -> DataFrame:
+    """Idle time of each bike between consecutive trips.
+
+    Trips with a valid start are ordered per bike by start second, then trip
+    id; ``idle_seconds`` is the next trip's start minus the previous trip's
+    end (whole seconds; NULL when that end is invalid, negative when trips
+    overlap).  ``long_idle`` flags gaps of at least ``long_idle_seconds``.
+    """
+    cur = current_trips(load_trips(spark, data_dir), ["bike_id", "start_time", "end_time"])
+    legs = cur.select(
+        "bike_id",
+        "trip_id",
+        epoch_seconds(whole_second_time(F.col("start_time"))).alias("t"),
+        epoch_seconds(whole_second_time(F.col("end_time"))).alias("end_t"),
+    ).where(F.col("t").isNotNull())
+    pairs = consecutive_pairs(legs, group="bike_id", chunk=F.floor(F.col("t") / 86400), order=["t", "trip_id"], columns=["end_t"])
+    idle = F.col("next_t") - F.col("prev_end_t")
+    return pairs.select(
+        "bike_id",
+        F.col("prev_trip_id").alias("from_trip_id"),
+        F.col("next_trip_id").alias("to_trip_id"),
+        idle.cast("bigint").alias("idle_seconds"),
+        (idle >= long_idle_seconds).alias("long_idle"),
+    )
