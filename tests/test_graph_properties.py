@@ -125,3 +125,23 @@ def test_three_cycle_count_is_trace_of_cube(spark, edges):
     got = three_cycle_count(graph(spark, edges).edges).first()["matches"]
     want = sum(1 for ab, bc, ca in itertools.product(edges, repeat=3) if ab[1] == bc[0] and bc[1] == ca[0] and ca[1] == ab[0])
     assert got == want
+
+
+def test_pagerank_until_stable_matches_plain_iteration(spark):
+    from wayline.operators.pagerank import pagerank_until_stable
+
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("c", "d"), ("e", "e"), ("f", "a"), ("a", "b")]
+    out = {v: sum(1 for s, _ in edges if s == v) for v in NAMES}
+    rank, rounds = {v: 1.0 for v in NAMES}, 0
+    while True:
+        new = {v: 0.15 + 0.85 * sum(rank[s] / out[s] for s, d in edges if d == v) for v in NAMES}
+        rounds += 1
+        done = max(abs(new[v] - rank[v]) for v in NAMES) <= 1e-9
+        rank = new
+        if done:
+            break
+    total = sum(rank.values())
+    ranks, got_rounds = pagerank_until_stable(graph(spark, edges))
+    got = {r["id"]: r["pagerank"] for r in ranks.collect()}
+    assert got_rounds == rounds
+    assert all(abs(got[v] - rank[v] * len(NAMES) / total) < 1e-9 for v in NAMES)
