@@ -109,7 +109,7 @@ def _batch(state: DataFrame, links: DataFrame, rounds: int, reset: float, small:
 
 
 def pagerank_until_stable(
-    graph: Graph, reset: float = 0.15, tol: float = 1e-9, max_iter: int = 1000, batch: int = 10
+    graph: Graph, reset: float = 0.15, tol: float = 1e-9, max_iter: int = 1000, batch: int = 3
 ) -> tuple[DataFrame, int]:
     """Run rounds until no rank moves by more than ``tol``; return ranks and rounds run.
 
