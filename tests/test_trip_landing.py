@@ -14,6 +14,7 @@ T1 = "2018-01-01 08:10:00"
 
 
 def test_typing_and_quarantine(spark):
+    # Made-up trips, one with an impossible date and one without a start time.
     rows = [
         (1, "A", "B", 7, T0, T1, {"start_station_id": "10", "start_station_latitude": "0.0", "bike_share_for_all_trip": "Yes"}),
         (2, "A", "B", 7, "2018-02-30 08:00:00", T1),  # impossible date
@@ -47,6 +48,7 @@ def test_upsert_applies_revisions_once(spark, tmp_path):
 
 
 def test_station_catalog_merge(spark):
+    # A made-up directory and trips; "x1" is a deliberately malformed station id.
     stations = spark.createDataFrame(
         [(10, "Old name", 1.0, 2.0, 5, "Central"), (11, "Quiet", 3.0, 4.0, None, "North")],
         "station_id bigint, station_name string, latitude double, longitude double, capacity int, district string",

@@ -40,7 +40,7 @@ def trips_frame(spark: SparkSession, rows, source_file: str = "trips-2018-01.csv
     return spark.createDataFrame(out, schema)
 
 
-# The hand-sized trip graph used by the golden cases: stations A-F, four bikes.
+# A hand-sized trip graph made up for the golden cases: stations A-F, four bikes.
 GOLDEN = [
     (1, "A", "B", 1, "2018-01-01 08:00:00.1000", "2018-01-01 08:10:00.0000"),
     (2, "B", "C", 1, "2018-01-01 08:20:00.9000", "2018-01-01 08:30:00.0000"),
