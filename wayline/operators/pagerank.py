@@ -57,15 +57,24 @@ def _normalised(ranks: DataFrame) -> DataFrame:
 def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10, checkpoint_every: int = 5) -> DataFrame:
     """``(id, pagerank)`` after exactly ``max_iter`` rounds, scaled to sum to N.
 
-    Rounds are planned lazily and cut to the shared checkpoint folder every
-    ``checkpoint_every`` rounds, so a fixed run needs no job per round.
+    Each round is one join of the rank table with the routes (plus one
+    marker row per vertex, so vertices without in-edges keep a row) and one
+    aggregate.  Rounds are planned lazily and cut to the shared checkpoint
+    folder every ``checkpoint_every`` rounds, so a fixed run needs no job
+    per round.
     """
     vertices = cut_lineage(graph.vertices.select("id"))
     small = vertices.count() <= BROADCAST_VERTEX_LIMIT
-    routes = cut_lineage(weighted_routes(graph.edges))
-    ranks = vertices.withColumn("rank", F.lit(1.0))
+    links = cut_lineage(_with_self_routes(vertices, weighted_routes(graph.edges)))
+    ranks = vertices.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, max_iter + 1):
-        ranks = _step(vertices, routes, ranks, reset, small)
+        side = _small(ranks, small)
+        sent = links.join(side, side["id"] == links["src"]).select(
+            F.col("dst").alias("id"), F.when(~F.col("self"), F.col("rank") * F.col("weight")).alias("c")
+        )
+        ranks = sent.groupBy("id").agg(
+            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.sum("c"), F.lit(0.0))).alias("rank")
+        )
         if i % checkpoint_every == 0:
             ranks = cut_lineage(ranks)
     return _normalised(ranks)
