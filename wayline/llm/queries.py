@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import line_runs, quality
+from wayline.llm import line_runs, packing, pieces, quality
 from wayline.sources import read_table
 
 
@@ -21,3 +23,25 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dropped from every document because documents with larger ids hold them too."""
     kept = line_runs.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as counts and digests."""
+    model = _tokenizer_file("piece_bpe_32k.model", tokenizers)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), ranks)
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
