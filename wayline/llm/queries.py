@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import line_runs, packing, pieces, quality
+from wayline.llm import line_runs, packing, pieces, quality, secret_scan
 from wayline.sources import read_table
 
 
@@ -45,3 +45,21 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the plain ones, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    docs = docs.withColumn("plain", F.filter("found", lambda f: f["depth"] == 0))
+    counts = {f"n_{k}": F.size(F.filter("plain", lambda f: f["kind"] == k)).cast("long") for k in secret_scan.KINDS}
+    return docs.select(
+        "doc_id",
+        *(count.alias(name) for name, count in counts.items()),
+        F.sha2(_joined("plain"), 256).alias("base_sha256"),
+        _joined("found").alias("spans"),
+    )
+
+
+def _joined(spans: str) -> Column:
+    written = F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string")))
+    return F.array_join(written, ",")
