@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import line_runs, packing, pieces, quality, secret_scan
+from wayline.llm import line_runs, main_text, neighbours, packing, pieces, quality, secret_scan
 from wayline.sources import read_table
 
 
@@ -63,3 +63,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _joined(spans: str) -> Column:
     written = F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string")))
     return F.array_join(written, ",")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the page's furniture."""
+    pages = read_table(spark, data_dir, "pages")
+    pages = pages.select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
