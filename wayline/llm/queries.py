@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import line_runs, main_text, neighbours, packing, pieces, quality, secret_scan
+from wayline.llm import licenses, line_runs, main_text, neighbours, packing, pieces, quality, secret_scan
 from wayline.sources import read_table
 
 
@@ -75,3 +75,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in a document, with its place and how much of it stands there."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", F.explode(licenses.find_licenses(F.col("text"))).alias("match"))
+    return found.select("doc_id", "match.*")
