@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import licenses, line_runs, main_text, neighbours, packing, pieces, quality, secret_scan
+from wayline.llm import licenses, line_runs, main_text, neighbours, packing, pieces, quality, secret_scan, set_join
 from wayline.sources import read_table
 
 
@@ -82,3 +82,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", F.explode(licenses.find_licenses(F.col("text"))).alias("match"))
     return found.select("doc_id", "match.*")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % of their three-word shingles."""
+    groups = set_join.jaccard_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
