@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm import licenses, line_runs, main_text, neighbours, packing, pieces, quality, secret_scan, set_join
+from wayline.llm import (
+    byte_model,
+    licenses,
+    line_runs,
+    main_text,
+    neighbours,
+    packing,
+    pieces,
+    quality,
+    secret_scan,
+    set_join,
+)
 from wayline.sources import read_table
 
 
@@ -88,3 +99,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90 % of their three-word shingles."""
     groups = set_join.jaccard_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under models learned from nine tenths of them."""
+    return byte_model.score_documents(read_table(spark, data_dir, "documents"))
