@@ -17,6 +17,7 @@ from wayline.llm.text import SPACES, fingerprint, line_key, lines, words
 from wayline.session import materialise
 
 WINDOW = 3
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -59,7 +60,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         ),
         lambda acc: acc["n"],
     )
-    return out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_sorted")
+    out = out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_sorted")
+    # Explode keeps a later filter on these columns from being pushed down, where every step above
+    # would be inlined into the lambdas and run once per word.
+    found = F.explode(F.array(F.struct(*STATISTICS)))
+    return out.withColumn("_found", found).drop(*STATISTICS).select("*", "_found.*").drop("_found")
 
 
 def repeated_lines(docs: DataFrame, text: str, host: str, max_texts: int) -> DataFrame:
