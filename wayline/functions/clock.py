@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wayline.functions.text import integer_or_null
 
 # yyyy-MM-dd HH:mm:ss exactly.
-SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits.
-FRACTION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+FRACTION_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def minute_of_day(hhmm: Column) -> Column:

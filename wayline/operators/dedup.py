@@ -22,13 +22,3 @@ def latest_per_key(
     """Keep, per ``keys``, the row that sorts first under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse rows that repeat a key and are copies of each other.
-
-    The rows sharing a key are promised to be equal, so grouping by all
-    columns is exact and runs as a hash aggregate with map-side combining.
-    """
-    del keys  # the whole row is the key once copies are equal
-    return df.distinct()

@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from wayline.operators.graph import Graph
 from wayline.session import cut_lineage
 
-# Rank tables up to this many vertices are broadcast to the edge side each
-# round (a few doubles per vertex, so tens of MB at most); larger graphs
-# fall back to a shuffle join on the vertex id.
-BROADCAST_VERTEX_LIMIT = 500_000
-
 
 def weighted_routes(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` with weight = parallel edges / out-degree of src."""
@@ -32,21 +27,6 @@ def weighted_routes(edges: DataFrame) -> DataFrame:
     return routes.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("weight"))
 
 
-def _small(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def _step(vertices: DataFrame, routes: DataFrame, ranks: DataFrame, reset: float, small: bool = False) -> DataFrame:
-    sent = (
-        routes.join(_small(ranks.select(F.col("id").alias("src"), "rank"), small), "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum(F.col("rank") * F.col("weight")).alias("received"))
-    )
-    return vertices.join(sent, "id", "left").select(
-        "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("received", F.lit(0.0))).alias("rank")
-    )
-
-
 def _normalised(ranks: DataFrame) -> DataFrame:
     total = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total"))
     return ranks.crossJoin(total).select(
@@ -64,12 +44,10 @@ def pagerank(graph: Graph, reset: float = 0.15, max_iter: int = 10, checkpoint_e
     per round.
     """
     vertices = cut_lineage(graph.vertices.select("id"))
-    small = vertices.count() <= BROADCAST_VERTEX_LIMIT
     links = cut_lineage(_with_self_routes(vertices, weighted_routes(graph.edges)))
     ranks = vertices.select("id", F.lit(1.0).alias("rank"))
     for i in range(1, max_iter + 1):
-        side = _small(ranks, small)
-        sent = links.join(side, side["id"] == links["src"]).select(
+        sent = links.join(ranks, ranks["id"] == links["src"]).select(
             F.col("dst").alias("id"), F.when(~F.col("self"), F.col("rank") * F.col("weight")).alias("c")
         )
         ranks = sent.groupBy("id").agg(
@@ -92,7 +70,7 @@ def _with_self_routes(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _batch(state: DataFrame, links: DataFrame, rounds: int, reset: float, small: bool) -> DataFrame:
+def _batch(state: DataFrame, links: DataFrame, rounds: int, reset: float) -> DataFrame:
     """Run ``rounds`` rounds from ``state(id, r0)``; keep every round's rank as ``r0..rN``.
 
     The marker row of each vertex carries its earlier ranks through the
@@ -102,8 +80,7 @@ def _batch(state: DataFrame, links: DataFrame, rounds: int, reset: float, small:
     cur = state
     for j in range(1, rounds + 1):
         kept = [f"r{i}" for i in range(j)]
-        side = _small(cur, small)
-        joined = links.join(side, side["id"] == links["src"])
+        joined = links.join(cur, cur["id"] == links["src"])
         msgs = joined.select(
             F.col("dst").alias("id"),
             F.when(~F.col("self"), F.col(f"r{j - 1}") * F.col("weight")).alias("c"),
@@ -125,23 +102,24 @@ def pagerank_until_stable(
     Rounds run ``batch`` at a time in one job that keeps each round's rank;
     one aggregate then finds the first round whose largest change is within
     ``tol``, and the ranks of exactly that round are returned.  Each batch is
-    checkpointed to the shared folder.
+    checkpointed to the shared folder.  Raises ``RuntimeError`` if the ranks
+    still move after ``max_iter`` rounds.
     """
     vertices = cut_lineage(graph.vertices.select("id"))
-    small = vertices.count() <= BROADCAST_VERTEX_LIMIT
     links = cut_lineage(_with_self_routes(vertices, weighted_routes(graph.edges)))
     state = vertices.select("id", F.lit(1.0).alias("r0"))
     rounds = 0
     while True:
         k = min(batch, max_iter - rounds)
-        ran = cut_lineage(_batch(state, links, k, reset, small))
+        ran = cut_lineage(_batch(state, links, k, reset))
         changes = ran.agg(
             *[F.max(F.abs(F.col(f"r{i}") - F.col(f"r{i - 1}"))).alias(f"d{i}") for i in range(1, k + 1)]
         ).first()
         stop = next((i for i in range(1, k + 1) if changes[f"d{i}"] is None or changes[f"d{i}"] <= tol), None)
-        if stop is not None or rounds + k >= max_iter:
-            last = stop if stop is not None else k
-            ranks = ran.select("id", F.col(f"r{last}").alias("rank"))
-            return cut_lineage(_normalised(ranks)), rounds + last
+        if stop is not None:
+            ranks = ran.select("id", F.col(f"r{stop}").alias("rank"))
+            return cut_lineage(_normalised(ranks)), rounds + stop
         rounds += k
+        if rounds >= max_iter:
+            raise RuntimeError(f"PageRank still moves by more than {tol} after {rounds} rounds")
         state = ran.select("id", F.col(f"r{k}").alias("r0"))

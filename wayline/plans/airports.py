@@ -13,14 +13,14 @@ from wayline.operators import graph as g
 from wayline.operators.components import strong_components, weak_components
 from wayline.operators.pagerank import pagerank
 from wayline.operators.paths import shortest_paths
-from wayline.plans.flights import flight_typed_all
+from wayline.plans.flights import load_typed_flights
 from wayline.session import materialise
 from wayline.sources.tables import read_table
 
 
 def flown_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flights that were not cancelled and have both airport codes."""
-    typed = flight_typed_all(spark, data_dir)
+    typed = load_typed_flights(spark, data_dir)
     return typed.where(
         (F.col("Cancelled") == F.lit(False)) & F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
     )

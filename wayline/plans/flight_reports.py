@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.motifs import vehicle_cycles
-from wayline.plans.flights import flight_etl, flight_typed_all
+from wayline.plans.flights import load_clean_flights, load_typed_flights
 from wayline.sources.tables import read_table
 
 # Rank error of the percentile sketch is 1 / QUANTILE_ACCURACY of the group size.
@@ -22,7 +22,7 @@ def completed_flights(typed: DataFrame) -> DataFrame:
 
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and route: flights, late flights (> 15 min) and delay averages."""
-    done = completed_flights(flight_typed_all(spark, data_dir))
+    done = completed_flights(load_typed_flights(spark, data_dir))
     return done.groupBy("Year", "Origin", "Dest").agg(
         F.count("*").alias("flights"),
         F.count(F.when(F.col("ArrDelay") > 15, 1)).alias("late_flights"),
@@ -34,7 +34,7 @@ def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ord_arrival_delay_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ORD arrivals per year, month and carrier in the three delay classes."""
-    clean = flight_etl(spark, data_dir)
+    clean = load_clean_flights(spark, data_dir)
     d = F.col("ArrDelay")
     return clean.groupBy("year", "Month", "UniqueCarrier").agg(
         F.count("*").alias("flights"),
@@ -51,7 +51,7 @@ def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting happens before the carrier names are attached, so the join
     sees one row per (year, carrier).
     """
-    typed = flight_typed_all(spark, data_dir)
+    typed = load_typed_flights(spark, data_dir)
     cancelled = F.col("Cancelled") == F.lit(True)
     counts = typed.groupBy("Year", "UniqueCarrier").agg(
         F.count("*").alias("scheduled"),
@@ -82,7 +82,7 @@ def carrier_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of late ORD arrivals per scheduled departure hour (0-24) and year."""
-    clean = flight_etl(spark, data_dir).withColumn("hour", F.floor(F.col("CRSDepTime") / 60).cast("int"))
+    clean = load_clean_flights(spark, data_dir).withColumn("hour", F.expr("CRSDepTime div 60").cast("int"))
     return (
         clean.groupBy("year", "hour")
         .agg(
@@ -96,7 +96,7 @@ def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and carrier: approximate 50th, 90th and 99th arrival-delay percentiles."""
-    done = completed_flights(flight_typed_all(spark, data_dir))
+    done = completed_flights(load_typed_flights(spark, data_dir))
     q = F.percentile_approx("ArrDelay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         done.groupBy("Year", "UniqueCarrier")
@@ -124,7 +124,7 @@ def tail_daily_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     Legs are ordered by scheduled departure, then file and line.  A group is
     one aircraft's day, so its size is bounded by what one plane can fly.
     """
-    typed = flight_typed_all(spark, data_dir)
+    typed = load_typed_flights(spark, data_dir)
     legs = typed.where((F.col("Cancelled") == F.lit(False)) & F.col("TailNum").isNotNull()).select(
         "TailNum", flight_date().alias("date"), "CRSDepTime", "file", "line_no", "Origin", "Dest", "DepDelay"
     )
@@ -147,7 +147,7 @@ def aircraft_round_trips(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
     Time is minutes since 2007-01-01 00:00 of the scheduled departure.
     """
-    typed = flight_typed_all(spark, data_dir)
+    typed = load_typed_flights(spark, data_dir)
     start = F.lit("2007-01-01").cast("date")
     legs = typed.where(
         (F.col("Cancelled") == F.lit(False))
@@ -191,16 +191,21 @@ def airport_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and flight date: departures, arrivals and net change, over flown legs.
 
     Each leg that was not cancelled counts as a departure at its origin and
-    an arrival at its destination on its scheduled date.
+    an arrival at its destination on its scheduled date.  Diverted legs landed
+    elsewhere, so they only depart.
     """
-    typed = flight_typed_all(spark, data_dir)
-    legs = typed.where(F.col("Cancelled") == F.lit(False)).select(flight_date().alias("day"), "Origin", "Dest")
+    typed = load_typed_flights(spark, data_dir)
+    legs = typed.where(F.col("Cancelled") == F.lit(False)).select(flight_date().alias("day"), "Origin", "Dest", "Diverted")
     moves = legs.select(
         "day",
         F.explode(
             F.array(
                 F.struct(F.col("Origin").alias("airport"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
-                F.struct(F.col("Dest").alias("airport"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+                F.struct(
+                    F.when(~F.col("Diverted"), F.col("Dest")).alias("airport"),
+                    F.lit(0).alias("dep"),
+                    F.lit(1).alias("arr"),
+                ),
             )
         ).alias("m"),
     ).select("day", "m.*")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.clock import minute_of_day
 from wayline.functions.text import DECIMAL_TEXT, INTEGER_TEXT, integer_or_null, split_fields
+from wayline.session import work_dir
 from wayline.sources.tables import FLIGHT_HEADER, read_table
 
 HEADER_NAMES = FLIGHT_HEADER.split(",")
@@ -58,7 +59,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def file_year(file: Column) -> Column:
     """The year folder holding ``file`` (``2008/flights-1.csv`` gives 2008)."""
-    return F.regexp_extract(file, r"(?:^|/)([0-9]{4})/[^/]*$", 1).try_cast("int")
+    return F.regexp_extract(file, r"(?:^|/)([0-9]{4})/[^/]*\z", 1).try_cast("int")
 
 
 def once(f: Column, test) -> Column:
@@ -135,11 +136,21 @@ def quarantined_flights(lines: DataFrame) -> DataFrame:
     return bad.select("file", "line_no", "value").distinct()
 
 
-def flight_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table of both years; ``year`` 2007 is training, 2008 test."""
+def load_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ORD arrivals of a data folder; ``year`` 2007 is training, 2008 test."""
     return clean_flights(load_flight_lines(spark, data_dir))
 
 
+def flight_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training table (2007), the test table (2008) and the quarantine; return both tables' rows.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    path = out_dir or work_dir(spark, "flight-etl")
+    write_flight_etl(load_flight_lines(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/training", f"{path}/test")
+
+
 def write_flight_etl(lines: DataFrame, out_dir: str) -> None:
     """Write ``training`` (2007), ``test`` (2008) and ``quarantine`` Parquet tables."""
     clean = clean_flights(lines)
@@ -179,7 +190,7 @@ def _is_data_line(a: Column) -> Column:
 def _integer_fields_valid(a: Column) -> Column:
     """Every integer field is missing ('NA' or empty) or an optional minus and digits fitting an int."""
     ints = F.array(*[F.get(a, i) for i in INT_FIELDS])
-    return F.forall(ints, lambda x: x.rlike("^(NA)?$") | (x.rlike(INTEGER_TEXT) & x.try_cast("int").isNotNull()))
+    return F.forall(ints, lambda x: x.rlike(r"^(NA)?\z") | (x.rlike(INTEGER_TEXT) & x.try_cast("int").isNotNull()))
 
 
 def _minutes(v: Column) -> Column:
@@ -209,16 +220,12 @@ def _typed_columns() -> tuple[list[Column], Column]:
 
 def _typed_input(lines: DataFrame) -> DataFrame:
     """Distinct data lines with ``f`` (fields, a final carriage return removed) and ``g`` (missing as NULL)."""
-    split = F.split(F.regexp_replace("value", "\r$", ""), ",", -1)
+    split = F.split(F.regexp_replace("value", "\r\\z", ""), ",", -1)
     rows = lines.distinct().select("file", "line_no", "value", split.alias("f"))
     rows = rows.where(once(F.col("f"), _is_data_line))
     return rows.withColumn("g", F.transform("f", lambda x: F.when(~x.isin("NA", ""), x)))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return with_fields(lines).where(once(F.col("f"), _is_data_line))
-
-
 def typed_flights(lines: DataFrame) -> DataFrame:
     """Every data line (29 or more fields, not a header) typed into named columns.
 
@@ -236,11 +243,22 @@ def quarantined_typed_flights(lines: DataFrame) -> DataFrame:
     return _typed_input(lines).where(~valid).select("file", "line_no", "value")
 
 
-def flight_typed_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All airline data lines typed into the 29 named columns."""
+def load_typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All airline data lines of a data folder, typed into the 29 named columns."""
     return typed_flights(load_flight_lines(spark, data_dir))
 
 
+def flight_typed_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all airline data lines typed into the 29 named columns, and the quarantine; return the lines written.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    path = out_dir or work_dir(spark, "flights-typed")
+    lines = load_flight_lines(spark, data_dir)
+    write_typed_flights(lines, path)
+    return spark.read.parquet(f"{path}/flights").select(typed_flights(lines).columns)
+
+
 def write_typed_flights(lines: DataFrame, out_dir: str) -> None:
     """Write the typed table partitioned by Year and Month, plus its quarantine."""
     typed_flights(lines).write.mode("overwrite").partitionBy("Year", "Month").parquet(f"{out_dir}/flights")
@@ -253,7 +271,7 @@ def flight_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file_rows = raw.groupBy("file").agg(F.count("*").alias("rows"))
     lines = raw.dropDuplicates(["file", "line_no"])
     n = F.size(split_fields("value"))
-    is_header = F.regexp_replace("value", "\r$", "") == FLIGHT_HEADER
+    is_header = F.regexp_replace("value", "\r\\z", "") == FLIGHT_HEADER
     kinds = lines.groupBy("file").agg(
         F.count("*").alias("lines"),
         F.count(F.when(is_header, 1)).alias("header_lines"),

@@ -22,6 +22,7 @@ from wayline.plans.trips import (
     trip_graph,
     with_start_second,
 )
+from wayline.session import work_dir
 
 ROUND_TRIP_PATTERN = [("a", "ab", "b"), ("b", "bc", "c"), ("c", "ca", "a")]
 
@@ -125,8 +126,10 @@ def round_trip_motif_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return three_cycle_count(station_graph(spark, data_dir).edges)
 
 
-def trip_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row sizing the station graph against its input.
+def trip_graph_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the station graph's two tables and return one row sizing them against their input.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
 
     ``input_rows`` counts landed rows, ``current_trips`` the trips after
     revisions, ``dropped_trips`` the current trips that make no edge because
@@ -136,7 +139,7 @@ def trip_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id", "loaded_at", "source_file", "start_station_name", "end_station_name"
     )
     cur = current_trips(raw)
-    graph = trip_graph(cur)
+    graph = write_trip_graph(spark, data_dir, out_dir or work_dir(spark, "trip-graph"))
     inputs = raw.agg(F.count("*").alias("input_rows"))
     trips = cur.agg(
         F.count("*").alias("current_trips"),

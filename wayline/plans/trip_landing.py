@@ -13,7 +13,7 @@ from wayline.plans.trips import current_trips, load_trips
 from wayline.session import work_dir
 from wayline.sources.tables import read_table
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _coordinate(text: Column) -> Column:
@@ -61,9 +61,14 @@ def quarantined_trips(current: DataFrame) -> DataFrame:
     return current.where(~F.coalesce(_times_parse(), F.lit(False)))
 
 
-def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, deduplicated trips table with revisions applied."""
-    return typed_trips(current_trips(load_trips(spark, data_dir)))
+def trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed trips with revisions applied, and the quarantine; return the trips written.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    path = out_dir or work_dir(spark, "trip-ingest")
+    write_trip_ingest(load_trips(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/trips").drop("start_month")
 
 
 def write_trip_ingest(raw: DataFrame, out_dir: str) -> None:
@@ -196,10 +201,16 @@ def station_catalog(stations: DataFrame, trips: DataFrame) -> DataFrame:
 def station_catalog_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge trip endpoints into the station directory table and return it.
 
-    The merged directory is committed as a new version of the table at
+    Stations already in the table stay, also when neither the directory nor the
+    trips mention them any more; of two states of a station the one seen last
+    wins, and the new one if they are equally old.  The merged directory is committed as a new version of the table at
     ``table_path`` (default: a new table under the shared checkpoint folder).
     """
     path = table_path or work_dir(spark, "station-catalog")
     catalog = station_catalog(read_table(spark, data_dir, "stations"), load_trips(spark, data_dir))
     table = VersionedTable(spark, path)
+    stored = table.read()
+    if stored is not None:
+        both = stored.withColumn("_new", F.lit(0)).unionByName(catalog.withColumn("_new", F.lit(1)))
+        catalog = latest_per_key(both, ["station_id"], [F.desc_nulls_last("last_seen"), F.desc("_new")]).drop("_new")
     return table.commit(catalog, table.current_version() + 1)

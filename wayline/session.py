@@ -50,7 +50,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-
 def materialise(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -62,22 +61,3 @@ def materialise(df: DataFrame, name: str = "table") -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def sized_for_reuse(df: DataFrame, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Merge partitions of a DataFrame about to be cached for repeated passes.
-
-    A cached plan keeps the session's shuffle partition count (adaptive
-    coalescing does not apply to it), so small data would be spread over
-    many near-empty tasks in every pass of an iterative learner.  The
-    target is one partition per core, or more when the optimiser's size
-    estimate calls for partitions of about ``target_bytes``; ``coalesce``
-    never adds partitions and moves no data across the network.
-    """
-    sc = df.sparkSession.sparkContext
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return df
-    wanted = max(sc.defaultParallelism, -(-estimate // target_bytes))
-    return df.coalesce(wanted)

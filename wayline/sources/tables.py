@@ -78,7 +78,7 @@ def read_flight_text(spark: SparkSession, paths: str | list[str], root: str | No
     lines = raw.select(
         file_col.alias("file"),
         # A final line break ends the last line; it does not start a new one.
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "value"),
+        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "value"),
     )
     return lines.select(
         "file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
