@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 class ChunkTable:
     """Token ids by chunk.  Beyond ``limit`` chunks it starts afresh, so memory stays bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._clear()
 

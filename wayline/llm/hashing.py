@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 
 _random = np.random.Generator(np.random.PCG64(20_240_601))
 _BYTE = _random.integers(1, 2**64, 256, np.uint64)
@@ -32,7 +32,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, GROUP_BYTES * 2)
+        size = max(n, GROUP_BYTES)
         _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, x)], dtype=np.uint64) for x in (_BASE, _INVERSE))
     return _powers
 
