@@ -36,6 +36,12 @@ def test_secrets_in_layers(hide):
     assert ("assign", 5, 5 + len(hidden)) in [f[:3] for f in scan(f"é is {hidden} here")]
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    text = f"{hidden} and {hidden}"
+    assert [f[1:3] for f in scan(text)] == [(0, len(hidden)), (len(text) - len(hidden), len(text))]
+
+
 def test_redaction_and_empty_texts(spark):
     docs = spark.createDataFrame([(1, f"a {SECRET} b"), (2, None), (3, ""), (4, "%%% \\u12")], "id int, text string")
     found = docs.withColumn("found", find_secrets(F.col("text")))

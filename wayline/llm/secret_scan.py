@@ -2,8 +2,8 @@
 
 Credentials hide in percent-encoded URLs, Unicode escapes, base64 and compressed
 data, often in several layers.  A worklist unwraps each layer, scans it, and adds
-the layers found in it, until nothing new appears; layers already seen are not
-unwrapped again, so cycles end.  Every finding is mapped back to the span of the
+the layers found in it, until nothing new appears; a layer already seen at the
+same place is not unwrapped again, so cycles end.  Every finding is mapped back to the span of the
 original text that holds it.
 """
 
@@ -80,7 +80,7 @@ class _Layer(NamedTuple):
 def scan(text: str) -> list[Finding]:
     """All secrets of a text, by start and kind; the shallowest layer that shows a span reports it."""
     found: dict[tuple[str, int, int], Finding] = {}
-    seen = {text}
+    seen = {(text, 0, len(text))}
     work = deque([_Layer(text, 0, [0], [(0, len(text))], [True])])
     while work:
         layer = work.popleft()
@@ -88,8 +88,9 @@ def scan(text: str) -> list[Finding]:
             span = (kind, *layer.origin(start, end))
             found.setdefault(span, Finding(*span, layer.depth))
         for inner in _unwrapped(layer):
-            if inner.text not in seen:
-                seen.add(inner.text)
+            known = (inner.text, inner.origins[0][0], inner.origins[-1][1])
+            if known not in seen:
+                seen.add(known)
                 work.append(inner)
     return sorted(found.values(), key=lambda f: (f.start, KINDS.index(f.kind), f.end))
 
