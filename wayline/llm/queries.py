@@ -97,7 +97,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90 % of their three-word shingles."""
-    groups = set_join.jaccard_groups(read_table(spark, data_dir, "documents"))
+    groups = set_join.jaccard_groups(read_table(spark, data_dir, "documents"), size=3, percent=90)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
