@@ -63,6 +63,11 @@ def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     return to_neighbours.unionByName(to_self).distinct()
 
 
+def _digest(e: DataFrame) -> tuple:
+    """Count and combined hash of distinct edges: one scan tells whether a round changed any."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64(*e.columns))).first())
+
+
 def weak_components(graph: Graph, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, id, component)``: undirected components, labelled by smallest id.
 
@@ -71,17 +76,10 @@ def weak_components(graph: Graph, keys: Sequence[str] = ()) -> DataFrame:
     """
     k = list(keys)
     e = cut_lineage(_undirected(graph.edges, k))
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(e, k), k))
-        diff = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(e.withColumn("_old", F.lit(True)), [*k, "a", "b"], "full_outer")
-            .where(F.col("_old").isNull() | F.col("_new").isNull())
-            .count()
-        )
-        e = nxt
-        if diff == 0:
-            break
+    before, after = None, _digest(e)
+    while before != after:
+        e = cut_lineage(_small_star(_large_star(e, k), k))
+        before, after = after, _digest(e)
     labels = cut_lineage(e.groupBy(*k, F.col("b").alias("id")).agg(F.min("a").alias("component")))
     return graph.vertices.select(*k, "id").join(labels, [*k, "id"], "left").select(
         *k, "id", F.coalesce("component", "id").alias("component")
