@@ -61,6 +61,21 @@ def test_main_text_leaves_furniture_out():
     assert main_text(f"<div><a>Menu</a></div><div>{prose}</div>") == prose.strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><article><h1>Title</h1><p>{0}</p></article></body>",
+        "<body class='sidebar'><article class='post category-social'><h1>Title</h1><p>{0}</p></article></body>",
+        "<article><h1 id='search'>Title</h1><section id='related-work'><p>{0}</p></section></article>",
+        "<div class='site-footer'>Imprint</div><div class='widget'><h2 id='search-engines'>Title</h2><p>{0}</p></div>",
+        "<article><h1>Title</h1><p>{0}</p></article><div class='comment-list'><p>{0}{0}{0}</p></div>",
+    ],
+)
+def test_names_alone_do_not_make_an_article_furniture(page):
+    prose = "The article goes on. " * 10
+    assert main_text(page.format(prose)) == f"Title\n{prose.strip()}"
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(200, 16)).round(1)

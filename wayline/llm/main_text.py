@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,20 +31,31 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements, and words in the names of elements, that hold page furniture.
+# Elements, and names of elements, that hold page furniture.
 _FURNITURE_TAGS = frozenset("nav footer aside form button dialog menu header".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
-    "consent disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices popup "
+    "banner breadcrumb breadcrumbs footer header login masthead menu nav navbar navigation newsletter notice notices "
     "promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget contentinfo complementary dialog alert".split()
+    "widget contentinfo complementary alert".split()
 )
+# Names of what is never a page's own text, however long it is.
+_FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies dialog disqus modal "
+    "popup".split()
+)
+# Words that may stand beside these in a name, as in "site-footer" or "comment-list", without changing what it means.
+_LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box buttons container content global icons inner left link links list main outer page "
+    "panel primary right secondary section site top wrap wrapper".split()
+)
+# Elements whose names say what a page is about or how it is laid out, not that they are furniture.
+_NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 _SPACE = re.compile(r"\s+")
 
 
@@ -52,30 +64,43 @@ class _Line:
     text: str
     weight: int
     box: int
+    doubts: tuple[int, ...] = ()
+
+
+@dataclass
+class _Element:
+    """An open element: its name, whether it is furniture, its article element, and the elements around it
+    (itself included) that only their names make furniture."""
+
+    tag: str
+    furniture: bool = False
+    box: int = 0
+    doubts: tuple[int, ...] = ()
 
 
 def split_lines(page: str) -> list[_Line]:
     """The page's blocks in order: their text, their weight, and the article element they are in (0: none).
 
-    Furniture stays out but leaves an empty line, so that it separates what is around it.
+    Furniture stays out but leaves an empty line, so that it separates what is around it.  An element that
+    only its name makes furniture stays if it holds most of the page's text.
     """
     lines: list[_Line] = []
     parts: list[str] = []
-    linked = boxes = 0
-    open_tags: list[tuple[str, bool, int]] = []  # name, furniture, article element
+    linked = boxes = named = 0
+    open_tags: list[_Element] = []
     in_link = False
 
-    def state() -> tuple[bool, int]:
-        return (open_tags[-1][1], open_tags[-1][2]) if open_tags else (False, 0)
+    def around() -> _Element:
+        return open_tags[-1] if open_tags else _Element("")
 
     def end_line() -> None:
         nonlocal parts, linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        furniture, box = state()
-        if furniture:
-            text = ""
-        if text or furniture:
-            lines.append(_Line(text, max(0, len(text) - linked), box))
+        inside = around()
+        if inside.furniture:
+            lines.append(_Line("", 0, inside.box))
+        elif text or inside.doubts:
+            lines.append(_Line(text, max(0, len(text) - linked), inside.box, inside.doubts))
         parts, linked = [], 0
 
     at = 0
@@ -91,11 +116,12 @@ def split_lines(page: str) -> list[_Line]:
         if tag == "a":
             in_link = not token[2]
         names = _names(token[4]) if not token[2] else frozenset()
-        furniture = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_WORDS)
-        if tag in _INLINE and not furniture:
+        foreign = _is_named(names, _FOREIGN_WORDS) and tag not in _NEVER_FURNITURE
+        doubtful = _is_named(names, _FURNITURE_WORDS) and tag not in _NEVER_FURNITURE
+        if tag in _INLINE and not (foreign or doubtful):
             if tag == "br":
                 parts.append(" ")
-            if token[2] and any(name == tag for name, _, _ in open_tags):
+            if token[2] and any(element.tag == tag for element in open_tags):
                 end_line()
                 _close(open_tags, tag)
             continue
@@ -103,34 +129,67 @@ def split_lines(page: str) -> list[_Line]:
         if token[2]:
             _close(open_tags, tag)
         elif tag not in _VOID:
-            if tag in ("p", "li") or open_tags and open_tags[-1][0] == "p":
-                _close(open_tags, "p" if open_tags and open_tags[-1][0] == "p" else tag, nearest=True)
-            inside, box = state()
-            if tag in ("article", "main") or "main" in names:
+            if tag in ("p", "li") or open_tags and open_tags[-1].tag == "p":
+                _close(open_tags, "p" if open_tags and open_tags[-1].tag == "p" else tag, nearest=True)
+            inside = around()
+            furniture, box, doubts = tag in _FURNITURE_TAGS, inside.box, inside.doubts
+            if tag in ("article", "main") or "main" in names and not furniture:
                 boxes += 1
                 box = boxes
-                furniture = bool(names & _FURNITURE_WORDS)
             elif box and (tag == "header" or "header" in names):
                 # Inside an article, a header holds its title.
-                furniture = bool(names & (_FURNITURE_WORDS - {"header"}))
-            open_tags.append((tag, inside or furniture, box))
+                furniture = False
+                doubtful = _is_named(names - {"header"}, _FURNITURE_WORDS)
+            if doubtful:
+                named += 1
+                doubts = (*doubts, named)
+            open_tags.append(_Element(tag, inside.furniture or furniture or foreign, box, doubts))
     parts.append(page[at:])
     end_line()
-    return lines
+    return _settled(lines)
+
+
+def _settled(lines: list[_Line]) -> list[_Line]:
+    """The lines without the text of elements named as furniture, except those with most of the page's text."""
+    held: Counter[int] = Counter()
+    for line in lines:
+        for element in line.doubts:
+            held[element] += line.weight
+    half = sum(line.weight for line in lines) / 2
+    settled = []
+    for line in lines:
+        if any(held[element] <= half for element in line.doubts):
+            settled.append(_Line("", 0, line.box))
+        elif line.text or not line.doubts:
+            settled.append(line)
+    return settled
 
 
 def _names(attributes: str) -> frozenset[str]:
-    """The words in an element's class, id, role and label."""
+    """An element's classes, id and roles, and its label as one name, in lower case with hyphens between words."""
     if "=" not in attributes:
         return frozenset()
-    values = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return frozenset(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower()))
+    names: set[str] = set()
+    for attribute, *values in _NAMES.findall(attributes):
+        value = re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(values))
+        whole = [value] if attribute.lower() == "aria-label" else value.split()
+        names.update(re.sub(r"[^a-z]+", "-", name.lower()).strip("-") for name in whole)
+    return frozenset(names)
+
+
+def _is_named(names: frozenset[str], words: frozenset[str]) -> bool:
+    """Whether a whole name says one of the words: all its other words are about furniture or layout."""
+    for name in names:
+        parts = set(name.split("-"))
+        if parts & words and parts <= _FURNITURE_WORDS | _FOREIGN_WORDS | _LAYOUT_WORDS:
+            return True
+    return False
 
 
-def _close(open_tags: list[tuple[str, bool, int]], tag: str, nearest: bool = False) -> None:
+def _close(open_tags: list[_Element], tag: str, nearest: bool = False) -> None:
     """Close the last open ``tag`` and what is open inside it; ``nearest``: only if nothing else is open inside."""
     for i in range(len(open_tags) - 1, -1, -1):
-        if open_tags[i][0] == tag:
+        if open_tags[i].tag == tag:
             del open_tags[i:]
             return
         if nearest:
