@@ -76,6 +76,26 @@ def test_names_alone_do_not_make_an_article_furniture(page):
     assert main_text(page.format(prose)) == f"Title\n{prose.strip()}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>Title</h1><article><p>{0}</p><p><a href=x>Source</a></p></article><p>End.</p></main>",
+        "<article><h1>Title</h1><p>{0}</p></article><article><a href=x>Source</a><p>End.</p></article>"
+        "<article class='comment'><p>{0}{0}</p></article>",
+    ],
+)
+def test_main_text_keeps_the_whole_article(page):
+    prose = "The article goes on. " * 10
+    assert main_text(page.format(prose)) == f"Title\n{prose.strip()}\nSource\nEnd."
+
+
+def test_short_and_linked_lines_of_an_unmarked_article_stay():
+    prose = "The article goes on. " * 10
+    page = f"<nav>Menu</nav><h1>Title</h1><p>By Ann</p><p>In May</p><p>{prose}</p>"
+    page += f"<p><a href=x>Source</a></p><p>{prose}</p><p>So.</p><p>End.</p><div><a>More</a></div>"
+    assert main_text(page) == f"Title\nBy Ann\nIn May\n{prose.strip()}\nSource\n{prose.strip()}\nSo.\nEnd."
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(200, 16)).round(1)

@@ -3,9 +3,10 @@
 Markup is stripped so that every block of a page is a line.  Page furniture that
 its tags or class names give away, and the text of links, weigh nothing.  Sums of
 text lengths over a sliding window of lines then rise steeply where the article
-begins and fall where it ends; the text between these points is kept.  Where the
-page marks its article, the points move to the ends of that element, so short
-first and last lines aren't lost.
+begins and fall where it ends.  From these points the article reaches on over
+adjoining lines with text of their own, so short first and last lines aren't lost;
+all text in between is kept.  Where the page marks its article, the points move to
+the ends of the main element, or of all articles side by side.
 """
 
 from __future__ import annotations
@@ -49,12 +50,14 @@ _FOREIGN_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising comment comments consent cookie cookies dialog disqus modal "
     "popup".split()
 )
+_COMMENT_WORDS = frozenset(["comment", "comments"])
 # Words that may stand beside these in a name, as in "site-footer" or "comment-list", without changing what it means.
 _LAYOUT_WORDS = frozenset(
     "area bar block body bottom box buttons container content global icons inner left link links list main outer page "
     "panel primary right secondary section site top wrap wrapper".split()
 )
-# Elements whose names say what a page is about or how it is laid out, not that they are furniture.
+# Elements whose names say what a page is about or how it is laid out, not that they are furniture; only an
+# article can still be a comment.
 _NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 _SPACE = re.compile(r"\s+")
 
@@ -69,29 +72,33 @@ class _Line:
 
 @dataclass
 class _Element:
-    """An open element: its name, whether it is furniture, its article element, and the elements around it
-    (itself included) that only their names make furniture."""
+    """An open element: its name, whether it is furniture, its article element, the elements around it (itself
+    included) that only their names make furniture, and the number that the articles directly in it share."""
 
     tag: str
     furniture: bool = False
     box: int = 0
     doubts: tuple[int, ...] = ()
+    articles: int = 0
 
 
 def split_lines(page: str) -> list[_Line]:
     """The page's blocks in order: their text, their weight, and the article element they are in (0: none).
 
+    That is the outermost main or article element; articles side by side count as one.
+
     Furniture stays out but leaves an empty line, so that it separates what is around it.  An element that
     only its name makes furniture stays if it holds most of the page's text.
     """
     lines: list[_Line] = []
     parts: list[str] = []
     linked = boxes = named = 0
+    page_element = _Element("")
     open_tags: list[_Element] = []
     in_link = False
 
     def around() -> _Element:
-        return open_tags[-1] if open_tags else _Element("")
+        return open_tags[-1] if open_tags else page_element
 
     def end_line() -> None:
         nonlocal parts, linked
@@ -116,7 +123,8 @@ def split_lines(page: str) -> list[_Line]:
         if tag == "a":
             in_link = not token[2]
         names = _names(token[4]) if not token[2] else frozenset()
-        foreign = _is_named(names, _FOREIGN_WORDS) and tag not in _NEVER_FURNITURE
+        foreign = _is_named(names, _COMMENT_WORDS if tag == "article" else _FOREIGN_WORDS)
+        foreign = foreign and (tag == "article" or tag not in _NEVER_FURNITURE)
         doubtful = _is_named(names, _FURNITURE_WORDS) and tag not in _NEVER_FURNITURE
         if tag in _INLINE and not (foreign or doubtful):
             if tag == "br":
@@ -133,7 +141,12 @@ def split_lines(page: str) -> list[_Line]:
                 _close(open_tags, "p" if open_tags and open_tags[-1].tag == "p" else tag, nearest=True)
             inside = around()
             furniture, box, doubts = tag in _FURNITURE_TAGS, inside.box, inside.doubts
-            if tag in ("article", "main") or "main" in names and not furniture:
+            if not box and not foreign and tag == "article":
+                if not inside.articles:
+                    boxes += 1
+                    inside.articles = boxes
+                box = inside.articles
+            elif not box and (tag == "main" or "main" in names and not furniture and tag not in ("html", "body")):
                 boxes += 1
                 box = boxes
             elif box and (tag == "header" or "header" in names):
@@ -209,9 +222,14 @@ def main_text(page: str) -> str:
         inside = [i for i, line in enumerate(lines) if line.box == box]
         surge, dive = inside[0], inside[-1]
         return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
-    high = (sums >= min(SURGE, sums.max())) & (weights > 0)
-    surges = np.flatnonzero(high)
-    return "\n".join(line.text for line in lines[surges[0] : surges[-1] + 1] if line.text and line.weight)
+    surges = np.flatnonzero((sums >= min(SURGE, sums.max())) & (weights > 0))
+    surge, dive = surges[0], surges[-1]
+    # Furniture and lines that are all link have no weight and end the article.
+    while surge and weights[surge - 1]:
+        surge -= 1
+    while dive + 1 < len(lines) and weights[dive + 1]:
+        dive += 1
+    return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
 
 
 def _extract_all(pages: pa.Array) -> pa.Array:
