@@ -42,6 +42,39 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert [f[1:3] for f in scan(text)] == [(0, len(hidden)), (len(text) - len(hidden), len(text))]
 
 
+def _encoded(text: str) -> str:
+    return base64.b64encode(text.encode()).decode()
+
+
+@pytest.mark.parametrize(
+    "text, hidden",
+    [
+        ("https://h.example/reset/{}/confirm", _encoded(SECRET)),
+        ("https://h.example/a/{}", _encoded(SECRET + "?")),
+        ("user-{} and", _encoded(SECRET)),
+        ("my_id_{}", _encoded(SECRET)),
+        ("{}", base64.b64encode(gzip.compress(gzip.compress(SECRET.encode()))).decode()),
+        ("path/to/{}", base64.b64encode(gzip.compress(SECRET.encode())).decode()),
+        # Begins with the two bytes of a zlib header.
+        ("{}", _encoded("hbase " + SECRET)),
+    ],
+)
+def test_secrets_beside_paths_and_in_repeated_compression(text, hidden):
+    start = text.index("{")
+    assert [f[:3] for f in scan(text.format(hidden))] == [("assign", start, start + len(hidden))]
+
+
+@pytest.mark.parametrize("before", ["", "Data:\n\n", "Attachment\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n> "])
+def test_secrets_in_wrapped_base64(before, line_end):
+    lines = base64.encodebytes(("é " * 16 + SECRET + " and more" * 20).encode()).decode().split()
+    text = before + line_end.join(lines) + "\nRegards\nAnn"
+    # The secret begins on the first line and ends on the second.
+    assert [f[:3] for f in scan(text)] == [("assign", len(before), len(before + line_end.join(lines[:2])))]
+    packed = base64.encodebytes(gzip.compress((SECRET + str(list(range(99)))).encode())).decode().strip()
+    assert [f[:3] for f in scan(f"{before}{packed}\nRegards")] == [("assign", len(before), len(before + packed))]
+
+
 def test_redaction_and_empty_texts(spark):
     docs = spark.createDataFrame([(1, f"a {SECRET} b"), (2, None), (3, ""), (4, "%%% \\u12")], "id int, text string")
     found = docs.withColumn("found", find_secrets(F.col("text")))

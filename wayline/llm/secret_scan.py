@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import binascii
 import bisect
+import codecs
+import itertools
 import re
 import zlib
 from collections import deque
@@ -39,7 +41,16 @@ RULES = (
 )
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8})+")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64, also wrapped over lines, which may be indented or quoted.
+_BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=\r?\n[ \t>]*[A-Za-z0-9+/_-]{16}))"
+    r"(?:\r?\n[ \t>]*[A-Za-z0-9+/_-]++)*+={0,2}"
+)
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_LEAST_BASE64 = 16
+_TEXT = re.compile(
+    rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3})++"
+)
 _FINDINGS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
 
@@ -108,9 +119,7 @@ def _unwrapped(layer: _Layer) -> Iterator[_Layer]:
     if "\\" in layer.text:
         yield from _replaced(layer, _ESCAPE, _unescaped)
     for match in _BASE64.finditer(layer.text):
-        text = _from_base64(match[0])
-        if text:
-            yield _Layer(text, layer.depth + 1, [0], [layer.origin(*match.span())], [False])
+        yield from _from_base64(layer, *match.span())
 
 
 def _replaced(layer: _Layer, pattern: re.Pattern, decode) -> Iterator[_Layer]:
@@ -162,18 +171,93 @@ def _unescaped(escapes: str) -> str | None:
         return None
 
 
-def _from_base64(token: str) -> str | None:
-    """The text in a base64 token, unpacked first if it is gzip or zlib data."""
-    body = token.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    if data[:2] == b"\x1f\x8b" or (data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0):
-        try:
-            data = zlib.decompress(data, wbits=47)
-        except zlib.error:
-            return None
-    return _readable(data)
+def _from_base64(layer: _Layer, start: int, end: int) -> Iterator[_Layer]:
+    """The texts in a stretch of base64 characters, unpacked if they are gzip or zlib data.
+
+    What looks like base64 may begin or end with other things: parts of a path, names, words on lines of
+    their own.  So a text may begin and end at every slash, hyphen, underscore and line break.
+    """
+    lines = [line.span() for line in _BASE64_LINE.finditer(layer.text, start, end)]
+    body = "".join(layer.text[a:b] for a, b in lines)
+    heads = list(itertools.accumulate((b - a for a, b in lines[:-1]), initial=0))
+    marks = [i for i, c in enumerate(body) if c in "/_-"]
+    begins = sorted({*heads, *(i + 1 for i in marks)})
+    stops = sorted({*heads[1:], *marks, len(body)})
+    body = body.replace("-", "+").replace("_", "/")
+
+    def origin(first: int, last: int) -> tuple[int, int]:
+        """The original span of characters ``first`` to ``last`` of the joined lines, with the padding after them."""
+        i, j = bisect.bisect_right(heads, first) - 1, bisect.bisect_left(heads, last) - 1
+        stop = end if last == len(body) else lines[j][0] + last - heads[j]
+        return layer.origin(lines[i][0] + first - heads[i], stop)
+
+    for shift in range(4):
+        own = [i for i in begins if i % 4 == shift and i + _LEAST_BASE64 <= len(body)]
+        if not own:
+            continue
+        coded = body[shift : len(body) - ((len(body) - shift) % 4 == 1)]
+        data = base64.b64decode(coded + "=" * (-len(coded) % 4))
+
+        def size(stop: int) -> int:
+            """How many bytes the characters up to ``stop`` hold in full."""
+            return (stop - shift) * 3 // 4
+
+        done = 0
+        for first in own:
+            at = size(first)
+            if at < done:
+                continue
+            if _is_packed(data[at : at + 2]):
+                unpacked, used = _unpacked(data[at:])
+                text = _readable(unpacked) if used else None
+                if text:
+                    last = stops[min(bisect.bisect_left(stops, at + used, key=size), len(stops) - 1)]
+                    yield _Layer(text, layer.depth + 1, [0], [origin(first, last)], [False])
+                    done = at + used
+                    continue
+            run = _TEXT.match(data, at)
+            last = stops[bisect.bisect_right(stops, run.end(), key=size) - 1] if run else 0
+            if last - first >= _LEAST_BASE64:
+                done = size(last)
+                cuts = [first, *heads[bisect.bisect_right(heads, first) : bisect.bisect_left(heads, last)], last]
+                origins = [origin(a, b) for a, b in itertools.pairwise(cuts)]
+                yield _by_line(data, [size(cut) for cut in cuts], origins, layer.depth + 1)
+
+
+def _by_line(data: bytes, cuts: list[int], origins: list[tuple[int, int]], depth: int) -> _Layer:
+    """The text between the first and last cut, its parts mapped to the lines that they came from."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    parts = [decoder.decode(data[a:b]) for a, b in itertools.pairwise(cuts)]
+    starts = itertools.accumulate((len(part) for part in parts), initial=0)
+    filled = [(start, origin) for part, start, origin in zip(parts, starts, origins) if part]
+    return _Layer("".join(parts), depth, [f[0] for f in filled], [f[1] for f in filled], [False] * len(filled))
+
+
+def _is_packed(data: bytes) -> bool:
+    """Whether bytes begin like gzip or zlib data; some texts do, too."""
+    return data[:2] == b"\x1f\x8b" or len(data) > 1 and data[0] & 15 == 8 and int.from_bytes(data[:2], "big") % 31 == 0
+
+
+def _unpacked(data: bytes) -> tuple[bytes, int]:
+    """The bytes without any of their compressed layers, and how many bytes the outermost layer took (0: none)."""
+    used, seen = 0, set()
+    while data not in seen:
+        seen.add(data)
+        members, rest = [], data
+        while _is_packed(rest):
+            unpacker = zlib.decompressobj(wbits=47)
+            try:
+                member = unpacker.decompress(rest)
+            except zlib.error:
+                break
+            if not unpacker.eof:
+                break
+            members.append(member)
+            rest = unpacker.unused_data
+        if members:
+            used = used or len(data) - len(rest)
+            data = b"".join(members)
+    return data, used
 
 
 def _scan_all(texts: pa.Array) -> pa.Array:
