@@ -3,7 +3,9 @@
 Menus, notices and other boilerplate recur over the documents of a host.  The
 operator hashes every normalised line, counts per host the distinct texts that
 hold it, removes lines above a limit, and rejects documents that lose most of
-their words that way.  The first holder of a line (by hash of its text) keeps
+their words that way.  The limit is a share of the host's texts, so that ordinary
+lines don't become boilerplate just because a host is large; very short lines,
+such as headings and brackets, recur in any text and stay.  The first holder of a line (by hash of its text) keeps
 it, so one full version of a heavily copied text always survives, and exact
 copies count as one text.  Everything runs as built-in column functions.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.text import SPACES, fingerprint, line_key, lines, words
+from wayline.llm.text import SPACE_PATTERN, SPACES, fingerprint, line_key, lines, words
 from wayline.session import materialise
 
 WINDOW = 3
@@ -67,18 +69,31 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.withColumn("_found", found).drop(*STATISTICS).select("*", "_found.*").drop("_found")
 
 
-def repeated_lines(docs: DataFrame, text: str, host: str, max_texts: int) -> DataFrame:
-    """Lines that more than ``max_texts`` distinct texts of one host hold: (line, keeper).
+def repeated_lines(docs: DataFrame, text: str, host: str, max_texts: int, max_texts_percent: float) -> DataFrame:
+    """Lines that too many distinct texts of one host hold: (line, keeper).
+
+    Too many are more than ``max_texts`` and more than ``max_texts_percent`` of
+    the host's distinct texts.  Very short lines are never among them.
 
     A text enters once per distinct line, so a line that a third of all
-    documents share is first counted inside each task.
+    documents share is first counted inside each task.  Every text also enters
+    once for its host, which counts the host's texts in the same pass.
     """
+    counted_lines = F.array_distinct(
+        F.transform(F.filter(lines(F.col(text)), _is_long_enough), lambda line: _line_id(line, host))
+    )
+    # The entry for the host itself begins with the host's hash.
     held = docs.select(
         _text_id(text, host).alias("text_id"),
-        F.explode(F.array_distinct(F.transform(_worded_lines(text), lambda x: _line_id(x, host)))).alias("line"),
+        F.xxhash64(host).alias("host"),
+        F.explode(F.array_append(counted_lines, fingerprint(F.col(host)))).alias("line"),
     )
-    counted = held.distinct().groupBy("line").agg(F.count("*").alias("n"), F.min("text_id").alias("keeper"))
-    return counted.where(F.col("n") > max_texts).select("line", "keeper")
+    counted = held.distinct().groupBy("host", "line").agg(F.count("*").alias("n"), F.min("text_id").alias("keeper"))
+    often = materialise(counted.where(F.col("n") > max_texts), "repeated-lines")
+    is_host = F.col("line.a") == F.col("host")
+    hosts = often.where(is_host).select("host", F.col("n").alias("n_texts"))
+    too_many = 100 * F.col("n") > max_texts_percent * F.col("n_texts")
+    return often.where(~is_host).join(hosts, "host").where(too_many).select("line", "keeper")
 
 
 def apply_quality_rules(
@@ -88,6 +103,7 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_texts: int = 20,
+    max_texts_percent: float = 1,
     max_removed_percent: int = 50,
 ) -> DataFrame:
     """Judge every document and clean its text.
@@ -97,14 +113,16 @@ def apply_quality_rules(
     * ``base_failed``: fewer than ``min_words`` words, or more than
       ``max_repeat_percent`` of them in repeated three-word windows;
     * ``clean_text``: the text without the lines that more than ``max_texts``
-      distinct texts of its host hold (null stays null);
+      distinct texts of its host, and more than ``max_texts_percent`` of them,
+      hold (null stays null); lines of one or two words and fewer than 20
+      characters stay;
     * ``kept``: false if the base rules fail or the removed lines held more than
       ``max_removed_percent`` of the words.
 
     There is one result row per input row, repeated rows included.  Documents
     without a host are counted together as one host.
     """
-    common = materialise(repeated_lines(docs, text, host, max_texts), "repeated-lines")
+    common = repeated_lines(docs, text, host, max_texts, max_texts_percent)
     rows = docs.select(_text_id(text, host).alias("text_id"), F.posexplode(lines(F.col(text))).alias("pos", "value"), host)
     rows = rows.select("text_id", "pos", F.size(words(F.col("value"))).alias("n"), _line_id(F.col("value"), host).alias("line"))
     removed = (
@@ -138,5 +156,11 @@ def _line_id(line: Column, host: str) -> Column:
     return fingerprint(F.col(host), line_key(line))
 
 
+def _is_long_enough(line: Column) -> Column:
+    """At least three words or 20 characters; languages without spaces write long lines as one word."""
+    trimmed = F.btrim(line, F.lit(SPACES))
+    return (F.length(trimmed) >= 20) | (F.size(F.split(trimmed, SPACE_PATTERN)) >= 3)
+
+
 def _worded_lines(text: str) -> Column:
     return F.filter(lines(F.col(text)), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
