@@ -3,8 +3,9 @@
 A run is a table of line hashes in order, each with the number of documents
 that hold the line and the largest of their ids.  Every batch of documents adds
 one run to level 0; when a level is full, its runs are merged into one run of
-the next level.  A batch is cleaned by a merge join of its line hashes against
-the runs, so a corpus can grow batch by batch without rereading old texts.
+the next level.  So the counts grow batch by batch without rereading old texts.
+Documents are cleaned when all batches are in, by one join of their line hashes
+against the runs: any later batch can hold the last copy that makes a line count.
 Everything runs as built-in column functions.
 """
 
