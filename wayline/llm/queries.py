@@ -18,6 +18,7 @@ from wayline.llm import (
     quality,
     secret_scan,
     set_join,
+    shared_passages,
 )
 from wayline.sources import read_table
 
@@ -104,3 +105,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under models learned from nine tenths of them."""
     return byte_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words dropped from every document because a document with a smaller id holds the same 50 in a row."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = shared_passages.drop_repeated_passages(docs)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
