@@ -3,13 +3,14 @@
 A window is a fixed number of consecutive words.  Its minimiser is the least hash of
 the short word runs in it, so equal windows have equal minimisers, and neighbouring
 windows mostly share one.  Consecutive windows of a text that share a minimiser travel
-as one string to the minimiser's bucket; there the windows are cut out again, sorted
-and counted exactly.
+to its bucket as one packed string, with 64 bits for each window: the words themselves
+would take twice the room, as neighbouring strings overlap by almost a window.  In the
+bucket the windows are sorted and counted; two are equal if minimiser and hash are.
 
 Strings that several texts of one task share are settled there and sent once.  A few
 minimisers may still have a large share of all strings, such as those at the ends of a
 passage that very many texts quote, each in other words.  They are counted first; their
-windows go out one by one, as hashes, and so spread over all buckets.
+windows go out one by one, each with a second hash for its bucket, and so spread.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ RUN_WORDS = 8
 # Texts are handled together up to this many bytes; a longer text is handled alone.
 GROUP_BYTES = 4_000_000
 
-_STRINGS = "bucket long, packed binary, window long, doc long, version long, first long, last long"
+_STRINGS = "bucket long, packed binary, doc long, version long, first long, last long"
 _STRING_TYPE = pa.schema(
-    [("bucket", pa.int64()), ("packed", pa.binary()), ("window", pa.int64())]
+    [("bucket", pa.int64()), ("packed", pa.binary())]
     + [(name, pa.int64()) for name in ("doc", "version", "first", "last")]
 )
 _SPANS = "doc long, version long, first long, last long"
@@ -74,12 +75,8 @@ def _within(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _strings(texts: list[bytes], docs: np.ndarray, versions: np.ndarray, size: int, frequent: np.ndarray) -> dict:
-    """The strings of texts in order of their documents, with spans that are settled here (without string or window)."""
-    data = b"\n".join(texts)
+    """The strings of texts in order of their documents, with spans that are settled here (without string)."""
     words, counts = _all_word_hashes(texts)
-    # Words are one character apart.
-    breaks = np.frombuffer(data, np.uint8)
-    begins = np.r_[0, np.flatnonzero((breaks == 32) | (breaks == 10)) + 1, len(data) + 1]
     text_starts = np.cumsum(counts) - counts
 
     runs, _ = shingle_hashes(words, counts, RUN_WORDS)
@@ -94,20 +91,21 @@ def _strings(texts: list[bytes], docs: np.ndarray, versions: np.ndarray, size: i
     first, bucket, text = at[heads], minimiser[heads], text[heads]
     last = first + lengths + size - 1
 
-    limits = zip(begins[first].tolist(), (begins[last] - 1).tolist())
-    packed = [data[a:b] for a, b in limits]
+    high, low = (hashes.view(np.int64)[at] for hashes in _window_hashes(words, size))
+    data = low.tobytes()
+    packed = [data[a:b] for a, b in zip((8 * heads).tolist(), (8 * (heads + lengths)).tolist())]
     owner: dict[bytes, int] = {}
     earliest = np.fromiter(map(owner.setdefault, packed, docs[text].tolist()), np.int64, len(packed))
     settled = earliest < docs[text]
     alone = ~settled & np.isin(bucket, frequent)
     sent = ~settled & ~alone
 
-    parts = [(bucket[sent], list(compress(packed, sent)), None, text[sent], first[sent], last[sent])]
+    parts = [(bucket[sent], list(compress(packed, sent)), text[sent], first[sent], last[sent])]
     spans = [np.stack([text[settled], first[settled], last[settled]])]
     if alone.any():
-        starts = _within(first[alone], lengths[alone])
+        windows = _within(heads[alone], lengths[alone])
+        starts, high, low = at[windows], high[windows], low[windows]
         of = np.repeat(text[alone], lengths[alone])
-        high, low = (hashes[starts].view(np.int64) for hashes in _window_hashes(words, size))
         order = np.lexsort((of, low, high))
         group = np.r_[True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])]
         least = np.empty(len(order), np.int64)
@@ -115,18 +113,14 @@ def _strings(texts: list[bytes], docs: np.ndarray, versions: np.ndarray, size: i
         known = least < docs[of]
         spans.append(np.stack([of[known], starts[known], starts[known] + size]))
         rest = ~known
-        parts.append((high[rest], None, low[rest], of[rest], starts[rest], starts[rest] + size))
+        parts.append((high[rest], [x.tobytes() for x in low[rest]], of[rest], starts[rest], starts[rest] + size))
     text, first, last = _joined(np.concatenate(spans, axis=1))
-    parts.append((mix(docs[text].view(np.uint64)).view(np.int64), None, None, text, first, last))
+    parts.append((mix(docs[text].view(np.uint64)).view(np.int64), [None] * len(text), text, first, last))
 
-    def column(i: int, kind: pa.DataType) -> pa.Array:
-        return pa.concat_arrays([pa.nulls(len(p[0]), kind) if p[i] is None else pa.array(p[i], kind) for p in parts])
-
-    text, first, last = (np.concatenate([p[i] for p in parts]) for i in (3, 4, 5))
+    bucket, text, first, last = (np.concatenate([part[i] for part in parts]) for i in (0, 2, 3, 4))
     return {
-        "bucket": column(0, pa.int64()),
-        "packed": column(1, pa.binary()),
-        "window": column(2, pa.int64()),
+        "bucket": bucket,
+        "packed": pa.array([string for part in parts for string in part[1]], pa.binary()),
         "doc": docs[text],
         "version": versions[text],
         "first": first - text_starts[text],
@@ -181,9 +175,8 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _repeated(rows: pa.Table, size: int) -> pa.Table:
     """The spans of all windows that also stand in a smaller document."""
-    is_span = pc.and_(pc.is_null(rows["packed"]), pc.is_null(rows["window"]))
-    settled = rows.filter(is_span).select(_SPAN_TYPE.names)
-    rows = rows.filter(pc.invert(is_span))
+    settled = rows.filter(pc.is_null(rows["packed"])).select(_SPAN_TYPE.names)
+    rows = rows.filter(pc.is_valid(rows["packed"]))
     # A bucket that only one document reaches has nothing to compare.
     bucket, doc = rows["bucket"].to_numpy(), rows["doc"].to_numpy()
     if not len(bucket):
@@ -196,16 +189,9 @@ def _repeated(rows: pa.Table, size: int) -> pa.Table:
     if not len(bucket):
         return settled
 
-    packed = pc.is_valid(rows["packed"]).to_numpy()
-    counts = np.ones(len(bucket), np.int64)
-    window = rows["window"].fill_null(0).to_numpy().view(np.uint64)
-    if packed.any():
-        words, lengths = _all_word_hashes(rows["packed"].drop_null().to_pylist())
-        counts[packed] = lengths - size + 1
-        inside = _within(np.cumsum(lengths) - lengths, counts[packed])
-        hashes = np.repeat(window, counts)
-        hashes[np.repeat(packed, counts)] = _window_hashes(words, size)[1][inside]
-        window = hashes
+    packed = rows["packed"].to_pylist()
+    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
+    window = np.frombuffer(b"".join(packed), np.uint64)
     row = np.repeat(np.arange(len(bucket)), counts)
     # Windows are compared within their bucket.
     window = mix(window ^ mix(bucket.view(np.uint64))[row])
