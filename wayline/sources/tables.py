@@ -1,4 +1,4 @@
-"""Sources: landed Parquet tables, raw airline text files and trip CSV files.
+"""Sources: landed Parquet tables and the layouts of the raw deliveries.
 
 The jobs work on two raw layouts:
 
@@ -10,7 +10,6 @@ The jobs work on two raw layouts:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 29 column names of the airline on-time files, in field order.
@@ -54,50 +53,3 @@ TRIP_TEXT_COLUMNS = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the landed Parquet table ``name`` from the folder ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_flight_text(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
-    """Read delivered airline text files as ``(file, line_no, value)`` rows.
-
-    Each file is read whole and split at ``\\n`` so that line numbers are
-    exact; a ``\\r`` before the break stays in ``value``.  ``file`` is the path
-    relative to ``root`` when given (for example ``2007/flights-000000.csv``),
-    so the year folder stays visible.  Compressed files (bzip2, gzip) are
-    decoded by Spark's codecs.
-    """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
-    if root is not None:
-        prefix = root.rstrip("/") + "/"
-        file_col = F.regexp_replace(
-            F.regexp_replace("path", "^file:", ""), "^" + _regex_quote(prefix), ""
-        )
-    else:
-        file_col = F.col("path")
-    lines = raw.select(
-        file_col.alias("file"),
-        # A final line break ends the last line; it does not start a new one.
-        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n")).alias("pos", "value"),
-    )
-    return lines.select(
-        "file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
-
-
-def read_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read trip CSV files with a header; every column stays a string.
-
-    ``source_file`` carries the delivering file's name, as the landing step
-    records it.
-    """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .csv(paths)
-        .withColumn("source_file", F.col("_metadata.file_name"))
-    )
-
-
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
