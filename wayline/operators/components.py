@@ -38,28 +38,38 @@ def _undirected(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
+def _with_least(rows: DataFrame, least: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Join every row with its key's value in ``least`` (``on``, ``m``, ``n``: the key's rows).
+
+    In a large component most edges touch one vertex.  Keys with more than a quarter of
+    an average partition's rows are looked up in a broadcast table instead of being sent
+    to one task; there are at most eight of them per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hub = F.col("n") > max(total // (4 * partitions), 1000)
+    hubs = F.broadcast(least.where(hub).select(*on, "m"))
+    others = rows.join(hubs, on, "left_anti").join(least.where(~hub).select(*on, "m"), on)
+    return rows.join(hubs, on).unionByName(others)
+
+
+def _large_star(e: DataFrame, keys: list[str], total: int) -> DataFrame:
     adj = e.select(*keys, F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(*keys, F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    low = adj.groupBy(*keys, "u").agg(F.min("v").alias("mv"))
-    low = low.select(*keys, "u", F.least("u", "mv").alias("m"))
-    return (
-        adj.where(F.col("v") > F.col("u"))
-        .join(low, [*keys, "u"])
-        .select(*keys, F.col("m").alias("a"), F.col("v").alias("b"))
-        .distinct()
-    )
+    least = adj.groupBy(*keys, "u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    least = least.withColumn("m", F.least("u", "m"))
+    larger = e.select(*keys, F.col("a").alias("u"), F.col("b").alias("v"))
+    return _with_least(larger, least, [*keys, "u"], total).select(*keys, F.col("m").alias("a"), F.col("v").alias("b")).distinct()
 
 
-def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
-    low = e.groupBy(*keys, "b").agg(F.min("a").alias("m"))
+def _small_star(e: DataFrame, keys: list[str], total: int) -> DataFrame:
+    least = e.groupBy(*keys, "b").agg(F.min("a").alias("m"), F.count("*").alias("n"))
     to_neighbours = (
-        e.join(low, [*keys, "b"])
+        _with_least(e, least, [*keys, "b"], total)
         .where(F.col("a") != F.col("m"))
         .select(*keys, F.col("m").alias("a"), F.col("a").alias("b"))
     )
-    to_self = low.select(*keys, F.col("m").alias("a"), F.col("b"))
+    to_self = least.select(*keys, F.col("m").alias("a"), F.col("b"))
     return to_neighbours.unionByName(to_self).distinct()
 
 
@@ -78,7 +88,7 @@ def weak_components(graph: Graph, keys: Sequence[str] = ()) -> DataFrame:
     e = cut_lineage(_undirected(graph.edges, k))
     before, after = None, _digest(e)
     while before != after:
-        e = cut_lineage(_small_star(_large_star(e, k), k))
+        e = cut_lineage(_small_star(_large_star(e, k, after[0]), k, after[0]))
         before, after = after, _digest(e)
     labels = cut_lineage(e.groupBy(*k, F.col("b").alias("id")).agg(F.min("a").alias("component")))
     return graph.vertices.select(*k, "id").join(labels, [*k, "id"], "left").select(

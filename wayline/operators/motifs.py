@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph, route_counts
+from wayline.session import cut_lineage
 
 
 def find_motif(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -92,6 +93,7 @@ def vehicle_cycles(
     vehicle: str,
     time: str,
     carry: Sequence[str] = (),
+    within: int | None = None,
 ) -> DataFrame:
     """Same-vehicle round trips a -> b -> c -> a in strictly increasing time.
 
@@ -104,6 +106,10 @@ def vehicle_cycles(
     Join keys are (vehicle, station), so a busy station is spread over all
     vehicles and a busy vehicle over all stations; adaptive execution splits
     any (vehicle, station) partition that is still skewed.
+
+    ``within`` keeps cycles whose last leg starts at most that long after the first.
+    Legs then also join on their time, in steps of that length, so the work grows
+    with the legs near each other and not with a vehicle's whole history.
     """
     cols = ["src", "dst", vehicle, time, *carry]
     legs = legs.select(*cols)
@@ -114,20 +120,61 @@ def vehicle_cycles(
     # All three sides are the same plan, so Spark computes the legs once and
     # reuses that exchange; the a != b and b != c tests are join residuals.
     ab, bc, ca = prefixed("ab"), prefixed("bc"), prefixed("ca")
+    near = [F.lit(True), F.lit(True)]
+    if within is not None:
+        # What follows within a step lies in the same step or in the next one.
+        ab, bc = (leg.withColumn(f"{p}_step", _step(F.col(f"{p}_{time}"), within)) for leg, p in ((ab, "ab"), (bc, "bc")))
+        ca = ca.withColumn("ca_step", _step(F.col(f"ca_{time}"), within))
+        ab = ab.withColumn("ab_step", F.explode(F.array("ab_step", F.col("ab_step") + 1)))
+        near = [F.col("ab_step") == F.col("bc_step"), F.col("bc_next") == F.col("ca_step")]
+        near[0] &= F.col(f"bc_{time}") - F.col(f"ab_{time}") <= within
+        near[1] &= F.col(f"ca_{time}") - F.col(f"ab_{time}") <= within
     first_two = ab.join(
         bc,
         (F.col("ab_dst") == F.col("bc_src"))
         & (F.col(f"ab_{vehicle}") == F.col(f"bc_{vehicle}"))
         & (F.col(f"ab_{time}") < F.col(f"bc_{time}"))
-        & (F.col("ab_src") != F.col("bc_src")),
+        & (F.col("ab_src") != F.col("bc_src"))
+        & near[0],
         "inner",
     )
-    return first_two.join(
+    if within is not None:
+        first_two = first_two.withColumn("bc_next", F.explode(F.array("bc_step", F.col("bc_step") + 1)))
+    cycles = first_two.join(
         ca,
         (F.col("ca_src") == F.col("bc_dst"))
         & (F.col("ca_dst") == F.col("ab_src"))
         & (F.col(f"ca_{vehicle}") == F.col(f"bc_{vehicle}"))
         & (F.col(f"bc_{time}") < F.col(f"ca_{time}"))
-        & (F.col("bc_src") != F.col("ca_src")),
+        & (F.col("bc_src") != F.col("ca_src"))
+        & near[1],
         "inner",
     )
+    return cycles.drop("ab_step", "bc_step", "ca_step", "bc_next")
+
+
+def _step(time: Column, length: int) -> Column:
+    return F.floor(time / length)
+
+
+def quickest_cycles(
+    legs: DataFrame, vehicle: str, time: str, order: Sequence[str], n: int = 10, within: int = 3600
+) -> DataFrame:
+    """The ``n`` quickest of ``vehicle_cycles``, by ``duration`` and then the ``order`` columns of ab, bc and ca.
+
+    ``duration`` is the last leg's time minus the first one's.  The search keeps to
+    cycles ``within`` a duration and allows eight times more until it finds enough.
+    Longer cycles can't be among the quickest then, so the result is that of the full
+    search.
+    """
+    legs = cut_lineage(legs.select("src", "dst", vehicle, time, *order))
+    bounds = legs.agg(F.max(time).alias("last"), F.min(time).alias("first")).first()
+    span = (bounds["last"] or 0) - (bounds["first"] or 0)
+    ties = [f"{leg}_{column}" for leg in ("ab", "bc", "ca") for column in order]
+    while True:
+        cycles = vehicle_cycles(legs, vehicle, time, order, within)
+        cycles = cycles.withColumn("duration", (F.col(f"ca_{time}") - F.col(f"ab_{time}")).cast("bigint"))
+        best = cut_lineage(cycles.orderBy("duration", *ties).limit(n))
+        if within >= span or best.count() == n:
+            return best.orderBy("duration", *ties)
+        within *= 8

@@ -10,7 +10,7 @@ ever materialised.  One small job per level decides whether to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph
@@ -22,45 +22,38 @@ def _routes(graph: Graph) -> DataFrame:
     return graph.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
-def _levels(graph: Graph, source: str, max_hops: int, target: str | None = None) -> tuple[DataFrame, int | None]:
-    """Vertices reachable from ``source`` within ``max_hops`` with their depth.
+def _levels(
+    graph: Graph, routes: DataFrame, starts: Column, max_hops: int, ends: Column | None = None
+) -> tuple[DataFrame, int | None]:
+    """Vertices reachable from any vertex meeting ``starts`` within ``max_hops``, with their depth.
 
-    With a ``target`` the search stops at the first depth that reaches it and
+    With ``ends`` the search stops at the first depth with a vertex that meets it and
     returns that depth; the level table then holds depths up to it.
     """
-    spark = graph.edges.sparkSession
-    routes = cut_lineage(_routes(graph))
-    start = graph.vertices.where(F.col("id") == source).select("id", F.lit(0).alias("depth"))
-    seen = cut_lineage(start)
-    stats = seen.agg(F.count("*").alias("n"), F.max(F.col("id") == F.lit(target)).alias("hit")).first()
-    if stats["n"] == 0:
-        return seen, None
-    if target is not None and stats["hit"]:
-        return seen, 0
+    hit = F.lit(False) if ends is None else ends
+    seen = cut_lineage(graph.vertices.where(starts).select("id", F.lit(0).alias("depth")))
     frontier = seen
-    for depth in range(1, max_hops + 1):
-        nxt = (
-            frontier.join(routes, frontier["id"] == routes["src"])
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(seen, "id", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        nxt = cut_lineage(nxt)
-        stats = nxt.agg(F.count("*").alias("n"), F.max(F.col("id") == F.lit(target)).alias("hit")).first()
-        seen = cut_lineage(seen.unionByName(nxt))
-        if target is not None and stats["hit"]:
+    for depth in range(max_hops + 1):
+        if depth:
+            frontier = cut_lineage(
+                frontier.join(routes, frontier["id"] == routes["src"])
+                .select(F.col("dst").alias("id"))
+                .distinct()
+                .join(seen, "id", "left_anti")
+                .withColumn("depth", F.lit(depth))
+            )
+            seen = cut_lineage(seen.unionByName(frontier))
+        stats = frontier.agg(F.count("*").alias("n"), F.bool_or(hit).alias("hit")).first()
+        if stats["hit"]:
             return seen, depth
         if stats["n"] == 0:
             break
-        frontier = nxt
-    del spark
     return seen, None
 
 
 def reachable_within(graph: Graph, source: str, max_hops: int) -> DataFrame:
     """``(id, hops)``: every vertex reachable from ``source`` in at most ``max_hops`` edges."""
-    seen, _ = _levels(graph, source, max_hops)
+    seen, _ = _levels(graph, cut_lineage(_routes(graph)), F.col("id") == source, max_hops)
     return seen.select("id", F.col("depth").cast("int").alias("hops"))
 
 
@@ -71,15 +64,22 @@ def shortest_paths(graph: Graph, source: str, target: str, max_hops: int = 5) ->
     or a missing endpoint, gives an empty result; source = target gives the
     single zero-hop path.
     """
-    spark = graph.edges.sparkSession
-    empty = spark.createDataFrame([], "path array<string>, hops int")
-    seen, h = _levels(graph, source, max_hops, target)
+    return shortest_paths_between(graph, F.col("id") == source, F.col("id") == target, max_hops)
+
+
+def shortest_paths_between(graph: Graph, starts: Column, ends: Column, max_hops: int = 5) -> DataFrame:
+    """``(path, hops)``: the shortest of all paths from vertices meeting ``starts`` to vertices meeting ``ends``.
+
+    Both are conditions on a vertex's ``id``.  One search leaves from all starts at
+    once.  Only paths with the fewest edges of all are returned: pairs farther apart
+    give none, and if vertices meet both conditions they are the result.
+    """
+    routes = cut_lineage(_routes(graph))
+    seen, h = _levels(graph, routes, starts, max_hops, ends)
     if h is None:
-        return empty
-    if h == 0:
-        return seen.select(F.array("id").alias("path"), F.lit(0).alias("hops"))
-    routes = _routes(graph)
-    paths = seen.where(F.col("id") == target).select(F.array("id").alias("path"), F.col("id").alias("head"))
+        return graph.edges.sparkSession.createDataFrame([], "path array<string>, hops int")
+    last = seen.where((F.col("depth") == h) & ends)
+    paths = last.select(F.array("id").alias("path"), F.col("id").alias("head"))
     for depth in range(h - 1, -1, -1):
         level = seen.where(F.col("depth") == depth).select(F.col("id").alias("src"))
         step = routes.join(level, "src")

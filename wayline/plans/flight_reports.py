@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.motifs import vehicle_cycles
+from wayline.operators.motifs import quickest_cycles
 from wayline.plans.flights import load_clean_flights, load_typed_flights
 from wayline.sources.tables import read_table
 
@@ -163,27 +163,15 @@ def aircraft_round_trips(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         "file",
         "line_no",
     ).where(F.col("t").isNotNull())
-    cycles = vehicle_cycles(legs, "TailNum", "t", carry=["file", "line_no"])
-    return (
-        cycles.orderBy(
-            (F.col("ca_t") - F.col("ab_t")),
-            "ab_file",
-            "ab_line_no",
-            "bc_file",
-            "bc_line_no",
-            "ca_file",
-            "ca_line_no",
-        )
-        .select(
-            F.col("ab_TailNum").alias("TailNum"),
-            F.col("ab_src").alias("a"),
-            F.col("bc_src").alias("b"),
-            F.col("ca_src").alias("c"),
-            (F.col("ca_t") - F.col("ab_t")).cast("bigint").alias("minutes"),
-            F.col("ab_file").alias("ab_file"),
-            F.col("ab_line_no").alias("ab_line_no"),
-        )
-        .limit(n)
+    cycles = quickest_cycles(legs, "TailNum", "t", ["file", "line_no"], n, within=12 * 60)
+    return cycles.select(
+        F.col("ab_TailNum").alias("TailNum"),
+        F.col("ab_src").alias("a"),
+        F.col("bc_src").alias("b"),
+        F.col("ca_src").alias("c"),
+        F.col("duration").alias("minutes"),
+        "ab_file",
+        "ab_line_no",
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators.components import strong_components, weak_components
+from wayline.operators.graph import Graph
 from wayline.operators.pagerank import pagerank, pagerank_until_stable
-from wayline.operators.paths import reachable_within, shortest_paths
+from wayline.operators.paths import reachable_within, shortest_paths, shortest_paths_between
 from wayline.plans.station_graph import sampled_station_graph
 from wayline.plans.trips import HUB_STATION, station_graph
 
@@ -36,6 +37,22 @@ def station_bfs_paths(
     return shortest_paths(station_graph(spark, data_dir), source, target, max_hops)
 
 
+def station_condition_paths(
+    spark: SparkSession,
+    data_dir: str,
+    starts: str = "id LIKE 'Harbor%' OR id LIKE 'University%'",
+    ends: str = "id LIKE '%  %'",
+    trips: str = "user_type = 'Customer'",
+    max_hops: int = 5,
+) -> DataFrame:
+    """The shortest trip paths from a group of stations to another, over trips of one kind.
+
+    The groups are SQL conditions on a station's name ``id``, the kind one on a trip.
+    """
+    full = station_graph(spark, data_dir, ["user_type"])
+    return shortest_paths_between(Graph(full.vertices, full.edges.where(trips)), F.expr(starts), F.expr(ends), max_hops)
+
+
 def reachable_within_hops(spark: SparkSession, data_dir: str, source: str = HUB_STATION, max_hops: int = 3) -> DataFrame:
     """Stations reachable from ``source`` within ``max_hops`` trips, with the fewest needed."""
     return reachable_within(station_graph(spark, data_dir), source, max_hops)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators import graph as g
-from wayline.operators.motifs import find_motif, three_cycle_count, vehicle_cycles
+from wayline.operators.motifs import find_motif, quickest_cycles, three_cycle_count, vehicle_cycles
 from wayline.operators.sampling import bernoulli_sample, hash_sample
 from wayline.plans.trips import (
     HUB_STATION,
@@ -38,20 +38,14 @@ def bike_round_trips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     two text times are looked up afterwards for the ``n`` winners only.
     """
     legs = round_trip_legs(spark, data_dir)
-    cycles = vehicle_cycles(legs, "bike_id", "t", carry=["trip_id"])
-    duration = (F.col("ca_t") - F.col("ab_t")).cast("bigint")
-    best = (
-        cycles.select(
-            F.col("ab_src").alias("a_id"),
-            F.col("bc_src").alias("b_id"),
-            F.col("ca_src").alias("c_id"),
-            duration.alias("duration"),
-            "ab_trip_id",
-            "bc_trip_id",
-            "ca_trip_id",
-        )
-        .orderBy("duration", "ab_trip_id", "bc_trip_id", "ca_trip_id")
-        .limit(n)
+    best = quickest_cycles(legs, "bike_id", "t", ["trip_id"], n).select(
+        F.col("ab_src").alias("a_id"),
+        F.col("bc_src").alias("b_id"),
+        F.col("ca_src").alias("c_id"),
+        "duration",
+        "ab_trip_id",
+        "bc_trip_id",
+        "ca_trip_id",
     )
     # The top-n report is bounded by n; its 2n text times are fetched with a
     # trip-id filter that reaches the Parquet scan, so the wide time columns
