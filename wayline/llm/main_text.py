@@ -222,16 +222,24 @@ def main_text(page: str) -> str:
         inside = [i for i, line in enumerate(lines) if line.box == box]
         surge, dive = inside[0], inside[-1]
         return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
-    surges = np.flatnonzero((sums >= min(SURGE, sums.max())) & (weights > 0))
-    surge, dive = surges[0], surges[-1]
-    # Furniture and lines that are all link have no weight and end the article.
-    while surge and weights[surge - 1]:
+    surge, dive = _surge_and_dive(sums, weights)
+    # The article reaches on to the next furniture; linked titles and paragraphs have no weight but stay.
+    while surge and lines[surge - 1].text:
         surge -= 1
-    while dive + 1 < len(lines) and weights[dive + 1]:
+    while dive + 1 < len(lines) and lines[dive + 1].text:
         dive += 1
     return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
 
 
+def _surge_and_dive(sums: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
+    """The first and the last line with text of its own in the middle of a heavy window; if none is, in any part of one."""
+    heavy = sums >= min(SURGE, sums.max())
+    lines = np.flatnonzero(heavy & (weights > 0))
+    if not len(lines):
+        lines = np.flatnonzero((np.convolve(heavy, np.ones(WINDOW), "same") > 0) & (weights > 0))
+    return int(lines[0]), int(lines[-1])
+
+
 def _extract_all(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(page.as_py() or "") for page in pages], pa.string())
 
