@@ -18,6 +18,8 @@ PLAN_MODULES = (
     "trip_landing",
     "flights",
     "flight_reports",
+    "flight_links",
+    "station_history",
     "airports",
     "delay_models",
 )
