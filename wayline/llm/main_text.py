@@ -59,6 +59,8 @@ _LAYOUT_WORDS = frozenset(
 # Elements whose names say what a page is about or how it is laid out, not that they are furniture; only an
 # article can still be a comment.
 _NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+# Elements that hold an article's text also where all of it is a link.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 _SPACE = re.compile(r"\s+")
 
 
@@ -68,6 +70,7 @@ class _Line:
     weight: int
     box: int
     doubts: tuple[int, ...] = ()
+    prose: bool = False
 
 
 @dataclass
@@ -107,7 +110,7 @@ def split_lines(page: str) -> list[_Line]:
         if inside.furniture:
             lines.append(_Line("", 0, inside.box))
         elif text or inside.doubts:
-            lines.append(_Line(text, max(0, len(text) - linked), inside.box, inside.doubts))
+            lines.append(_Line(text, max(0, len(text) - linked), inside.box, inside.doubts, inside.tag in _PROSE))
         parts, linked = [], 0
 
     at = 0
@@ -223,10 +226,11 @@ def main_text(page: str) -> str:
         surge, dive = inside[0], inside[-1]
         return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
     surge, dive = _surge_and_dive(sums, weights)
-    # The article reaches on to the next furniture; linked titles and paragraphs have no weight but stay.
-    while surge and lines[surge - 1].text:
+    # Furniture and lines that are all link end the article, but for linked titles and paragraphs.
+    inside = [bool(line.weight or line.text and line.prose) for line in lines]
+    while surge and inside[surge - 1]:
         surge -= 1
-    while dive + 1 < len(lines) and lines[dive + 1].text:
+    while dive + 1 < len(lines) and inside[dive + 1]:
         dive += 1
     return "\n".join(line.text for line in lines[surge : dive + 1] if line.text)
 
