@@ -158,5 +158,5 @@ def test_context_tree_predicts_as_sequential_weighting():
     totals = np.zeros(len(grams))
     known = np.isin(grams, seen)
     totals[known] = counts[np.searchsorted(seen, grams[known])]
-    bits, _ = context_tree.subtree(grams, totals, 3)
+    bits, _ = context_tree.subtree(grams, totals, 3, 1)
     assert np.isclose(bits.prod(axis=0)[np.isin(grams, every)].sum(), 1)

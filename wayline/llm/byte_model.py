@@ -23,7 +23,10 @@ from wayline.llm.hashing import word_hashes
 from wayline.session import materialise
 
 WORD, GRAM = 0, 1
-GROUP_BYTES = 4_000_000
+# Texts are handled together up to this many bytes.
+GROUP_BYTES = 2_000_000
+# Grams are priced in groups that share so many of their nearest bytes.
+SHARED = 2
 
 
 def score_documents(
@@ -32,7 +35,7 @@ def score_documents(
     text: str = "text",
     depth: int = 5,
     held_out_of: int = 10,
-    block_bytes: int = 64_000_000,
+    block_bytes: int = 32_000_000,
 ) -> DataFrame:
     """The log10 probability of every text by both models.
 
@@ -41,7 +44,7 @@ def score_documents(
     input row: the key, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (of them, those seen in training), ``train_tokens``,
     ``base_score`` (unigrams, each count raised by 0.1) and ``score`` (bytes and
-    an end, given up to ``depth`` bytes before).  Null counts as the empty text,
+    an end, given up to ``depth`` bytes before, two at least).  Null counts as the empty text,
     a missing key as an empty one.
     """
     held_out = F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % held_out_of == 0
@@ -58,12 +61,14 @@ def score_documents(
     known = words.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
     tokens, distinct = int(known[0] or 0) + trained, known[1] + (trained > 0)
 
-    grams = totals.where(F.col("kind") == GRAM).withColumn("nearest", F.shiftrightunsigned("item", 8 * depth))
+    nearest = F.shiftrightunsigned("item", 8 * (depth + 1 - SHARED))
+    grams = totals.where(F.col("kind") == GRAM).withColumn("nearest", nearest)
     grams = materialise(grams.select("nearest", "item", "n"), "grams").groupBy("nearest")
-    # At most 255 nodes for each of 256 bytes, whatever the corpus.
     tops = grams.applyInArrow(_with(_tops, depth=depth), "node bigint, n0 double, n1 double, weighted double")
-    root = _root(tops.toArrow())
-    priced = grams.applyInArrow(_with(_price, depth=depth, root=root), "kind int, item bigint, value double")
+    # At most 255 nodes for each of 256 bytes, whatever the corpus.
+    tops = tops.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("n0", "n1", "weighted")))
+    upper = _upper_levels(tops.toArrow())
+    priced = grams.applyInArrow(_with(_price, depth=depth, upper=upper), "kind int, item bigint, value double")
     figures = counted.select("block", "kind", "item").join(words.unionByName(priced), ["kind", "item"])
 
     def score(table: pa.Table, own_figures: pa.Table) -> pa.Table:
@@ -141,29 +146,36 @@ def _added(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 def _subtree(table: pa.Table, depth: int):
     grams = table["item"].to_numpy().view(np.uint64)
-    return grams, *context_tree.subtree(grams, table["n"].to_numpy(), depth)
+    return grams, *context_tree.subtree(grams, table["n"].to_numpy(), depth, SHARED)
 
 
 def _tops(table: pa.Table, depth: int) -> pa.Table:
+    """What a group's nodes add to the nodes that know one byte."""
     _, _, top = _subtree(table, depth)
-    nodes = (top.keys & np.uint64(255)).astype(np.int64)
+    nodes = context_tree.shorter(top.keys).astype(np.int64)
     return pa.table({"node": nodes, "n0": top.counts[0], "n1": top.counts[1], "weighted": top.weighted})
 
 
-def _root(tops: pa.Table) -> context_tree.Level:
-    """The nodes without context, from those that know one byte."""
-    nodes, at = np.unique(tops["node"].to_numpy(), return_inverse=True)
-    n0, n1, below = (np.bincount(at, tops[c].to_numpy(), len(nodes)) for c in ("n0", "n1", "weighted"))
-    return context_tree.level(nodes.astype(np.uint64), np.stack([n0, n1]), below)
+def _upper_levels(tops: pa.Table) -> list[context_tree.Level]:
+    """The nodes that know one byte, and those without context."""
+    order = np.argsort(tops["node"].to_numpy())
+    keys, n0, n1, below = (tops[c].to_numpy()[order] for c in ("node", "n0", "n1", "weighted"))
+    one = context_tree.level(keys.astype(np.uint64), np.stack([n0, n1]), below)
+    keys, at = np.unique(one.keys & np.uint64(255), return_inverse=True)
+    n0, n1, below = (np.bincount(at, values, len(keys)) for values in (*one.counts, one.weighted))
+    return [one, context_tree.level(keys, np.stack([n0, n1]), below)]
 
 
-def _price(table: pa.Table, depth: int, root: context_tree.Level) -> pa.Table:
+def _price(table: pa.Table, depth: int, upper: list[context_tree.Level]) -> pa.Table:
     """The log10 probability of each gram's last byte after its context."""
-    grams, inner, _ = _subtree(table, depth)
+    grams, mixed, _ = _subtree(table, depth)
     nodes, bits = context_tree.decisions(grams & np.uint64(255))
-    at = np.searchsorted(root.keys, nodes)
-    share = root.share()[at]
-    value = np.log10(share * root.estimate()[bits, at] + (1 - share) * inner).sum(axis=0)
+    nearest = (grams >> np.uint64(8 * depth)) << np.uint64(8)
+    for level, keys in zip(upper, (nearest | nodes, nodes)):
+        at = np.searchsorted(level.keys, keys)
+        share = level.share()[at]
+        mixed = share * level.estimate()[bits, at] + (1 - share) * mixed
+    value = np.log10(mixed).sum(axis=0)
     return pa.table({"kind": np.full(len(grams), GRAM, np.int32), "item": grams.view(np.int64), "value": value})
 
 

@@ -68,8 +68,13 @@ def decisions(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, ((following >> (np.uint64(7) - steps)) & np.uint64(1)).astype(np.int64)
 
 
-def subtree(grams: np.ndarray, counts: np.ndarray, depth: int) -> tuple[np.ndarray, Level]:
-    """Bit probabilities for grams that share their nearest byte, and the nodes that know just this byte.
+def shorter(keys: np.ndarray) -> np.ndarray:
+    """The nodes above: the same decision, the farthest context byte forgotten."""
+    return ((keys >> np.uint64(16)) << np.uint64(8)) | (keys & np.uint64(255))
+
+
+def subtree(grams: np.ndarray, counts: np.ndarray, depth: int, shared: int) -> tuple[np.ndarray, Level]:
+    """Bit probabilities for grams that share their nearest bytes, and the nodes that know just these ``shared`` bytes.
 
     The grams are distinct; those with a count of 0 get probabilities too.  The
     result has 8 rows, one for each decision.
@@ -81,14 +86,14 @@ def subtree(grams: np.ndarray, counts: np.ndarray, depth: int) -> tuple[np.ndarr
     weights = np.broadcast_to(counts.astype(float), bits.shape)
     totals = np.stack([np.bincount(at[bits == b], weights[bits == b], len(keys)) for b in (0, 1)])
     levels, parents = [level(keys, totals, None)], []
-    for _ in range(depth - 1):
+    for _ in range(depth - shared):
         below = levels[-1]
-        keys, parent = np.unique(((below.keys >> np.uint64(16)) << np.uint64(8)) | (below.keys & low), return_inverse=True)
+        keys, parent = np.unique(shorter(below.keys), return_inverse=True)
         totals = np.stack([np.bincount(parent, row, len(keys)) for row in below.counts])
         levels.append(level(keys, totals, np.bincount(parent, below.weighted, len(keys))))
         parents.append(parent)
     mixed, left = np.zeros((2, len(levels[-1].keys))), np.ones(len(levels[-1].keys))
-    for i in range(depth - 1, -1, -1):
+    for i in range(depth - shared, -1, -1):
         share = levels[i].share() if i else 1.0
         mixed = mixed + left * share * levels[i].estimate()
         left = left * (1 - share)
