@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from wayline.llm.text import fingerprint, line_key, lines
 from wayline.session import materialise
 
+# Code points from which a line's key counts; shorter lines are never dropped.
+MIN_CHARS = 20
+
 
 class LineRuns:
     """The runs of one corpus, kept in the session's shared folder.
@@ -27,7 +30,7 @@ class LineRuns:
     rewritten once per level: log(batches) times in all.
     """
 
-    def __init__(self, spark: SparkSession, fanout: int = 4, min_chars: int = 20):
+    def __init__(self, spark: SparkSession, fanout: int = 4, min_chars: int = MIN_CHARS):
         self.spark, self.fanout, self.min_chars = spark, fanout, min_chars
         self.levels: list[list[DataFrame]] = [[]]
 
@@ -68,7 +71,7 @@ def drop_repeated_lines(
     key: str = "doc_id",
     text: str = "text",
     min_docs: int = 3,
-    min_chars: int = 20,
+    min_chars: int = MIN_CHARS,
     batches: int = 4,
 ) -> DataFrame:
     """Keep lines that many documents hold only in the document with the largest id.
