@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm import line_runs, packing, quality, secret_scan, set_join
+from wayline.llm.text import line_key, lines
 from wayline.session import materialise
 from wayline.sources import read_table
 
@@ -30,8 +31,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep lines that three or more documents share only in the last of them; no document is dropped."""
-    return _with_text(line_runs.drop_repeated_lines(docs), F.col("kept_text"), docs.columns)
+    """Keep lines that three or more documents share only in the last of them.
+
+    Documents go if they lost lines and have no line left that is long enough to be
+    judged: all they said stands in others, such as the last of several copies.
+    """
+    cleaned = line_runs.drop_repeated_lines(docs)
+    own = F.exists(lines(F.col("kept_text")), lambda line: F.length(line_key(line)) >= line_runs.MIN_CHARS)
+    return _with_text(cleaned.where((F.col("n_dropped") == 0) | own), F.col("kept_text"), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
