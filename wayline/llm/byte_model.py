@@ -72,6 +72,7 @@ def score_documents(
     figures = counted.select("block", "kind", "item").join(words.unionByName(priced), ["kind", "item"])
 
     def score(table: pa.Table, own_figures: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return _score(table, own_figures, depth, trained, tokens, distinct)
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -92,6 +93,8 @@ def _with(function: Callable[..., pa.Table], **fixed) -> Callable[[pa.Table], pa
     """The function of a group alone, with the type hints that Spark reads."""
 
     def of_group(table: pa.Table) -> pa.Table:
+        # Workers live on; without this, Arrow keeps what the group before needed.
+        pa.default_memory_pool().release_unused()
         return function(table, **fixed)
 
     return of_group
@@ -179,14 +182,16 @@ def _price(table: pa.Table, depth: int, upper: list[context_tree.Level]) -> pa.T
     return pa.table({"kind": np.full(len(grams), GRAM, np.int32), "item": grams.view(np.int64), "value": value})
 
 
+def _sorted_figures(figures: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    of_kind = figures["kind"].to_numpy() == kind
+    items = figures["item"].to_numpy()[of_kind].view(np.uint64)
+    order = np.argsort(items)
+    return items[order], figures["value"].to_numpy()[of_kind][order]
+
+
 def _score(table: pa.Table, figures: pa.Table, depth: int, trained: int, tokens: int, distinct: int) -> pa.Table:
     """Score a block's texts with the figures for its words and grams."""
-    known = {}
-    for kind in (WORD, GRAM):
-        part = figures.filter(pc.equal(figures["kind"], kind))
-        items, values = part["item"].to_numpy().view(np.uint64), part["value"].to_numpy()
-        order = np.argsort(items)
-        known[kind] = items[order], values[order]
+    known = {kind: _sorted_figures(figures, kind) for kind in (WORD, GRAM)}
     scale = math.log10(tokens + 0.1 * (distinct + 1))
     columns = []
     for texts, _ in _text_groups(table):
