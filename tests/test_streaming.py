@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from wayline.plans.flights import clean_flights
-from wayline.streaming.flights import run_flight_cleaning
+from wayline.sources.tables import FLIGHT_HEADER
+from wayline.streaming.flights import run_flight_cleaning, run_text_cleaning
 from wayline.streaming.trips import run_round_trip_detection, run_trip_ingest
 from tests.trip_rows import GOLDEN, trips_frame
 
@@ -37,3 +38,24 @@ def test_trip_ingest_and_round_trips_stream(spark, tmp_path):
     cycles = run_round_trip_detection(spark, f"{landing}/*", str(tmp_path / "r"), str(tmp_path / "ck"))
     got = sorted((r["a_id"], r["b_id"], r["c_id"], r["duration"]) for r in cycles.collect())
     assert got == [("A", "B", "A", 1200), ("A", "B", "C", 2400)]
+
+
+def test_text_files_are_cleaned_as_they_arrive(spark, tmp_path):
+    landing, out, ck = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def deliver(name: str, lines: list[str]) -> None:
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text("\n".join(lines) + "\n")
+
+    def clean() -> list[tuple]:
+        rows = run_text_cleaning(spark, str(landing), out, ck)
+        return sorted((r["file"], r["line_no"], r["year"], r["ArrDelay"]) for r in rows.collect())
+
+    deliver("2007/a.csv", [FLIGHT_HEADER, LINE, "", LINE.replace("733", "7O3"), LINE])
+    first = [("2007/a.csv", 2, 2007, 15.0), ("2007/a.csv", 5, 2007, 15.0)]
+    assert clean() == first
+    assert clean() == first
+    deliver("2008/b c.csv", [LINE])
+    assert clean() == first + [("2008/b c.csv", 1, 2008, 15.0)]
+    bad = spark.read.parquet(f"{out}/quarantine").select("file", "line_no", "value").collect()
+    assert [tuple(r) for r in bad] == [("2007/a.csv", 4, LINE.replace("733", "7O3"))]

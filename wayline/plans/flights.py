@@ -152,11 +152,19 @@ def flight_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def write_flight_etl(lines: DataFrame, out_dir: str) -> None:
-    """Write ``training`` (2007), ``test`` (2008) and ``quarantine`` Parquet tables."""
-    clean = clean_flights(lines)
-    clean.where(F.col("year") == 2007).write.mode("overwrite").parquet(f"{out_dir}/training")
-    clean.where(F.col("year") == 2008).write.mode("overwrite").parquet(f"{out_dir}/test")
-    quarantined_flights(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    """Write ``training`` (2007), ``test`` (2008) and ``quarantine`` Parquet tables.
+
+    The delivered text is read once; the three tables are written from its few
+    ORD arrivals, which Spark keeps until the last is done.
+    """
+    arrivals = _ord_arrival(lines).select("file", "line_no", "value").persist()
+    clean = clean_flights(arrivals)
+    try:
+        clean.where(F.col("year") == 2007).write.mode("overwrite").parquet(f"{out_dir}/training")
+        clean.where(F.col("year") == 2008).write.mode("overwrite").parquet(f"{out_dir}/test")
+        quarantined_flights(arrivals).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        arrivals.unpersist()
 
 
 def flight_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +227,9 @@ def _typed_columns() -> tuple[list[Column], Column]:
 
 
 def _typed_input(lines: DataFrame) -> DataFrame:
-    """Distinct data lines with ``f`` (fields, a final carriage return removed) and ``g`` (missing as NULL)."""
+    """Data lines with ``f`` (fields, a final carriage return removed) and ``g`` (missing as NULL)."""
     split = F.split(F.regexp_replace("value", "\r\\z", ""), ",", -1)
-    rows = lines.distinct().select("file", "line_no", "value", split.alias("f"))
+    rows = lines.select("file", "line_no", "value", split.alias("f"))
     rows = rows.where(once(F.col("f"), _is_data_line))
     return rows.withColumn("g", F.transform("f", lambda x: F.when(~x.isin("NA", ""), x)))
 
@@ -234,13 +242,13 @@ def typed_flights(lines: DataFrame) -> DataFrame:
     field are left to ``quarantined_typed_flights``.
     """
     cols, valid = _typed_columns()
-    return _typed_input(lines).where(valid).select("file", "line_no", *cols)
+    return _typed_input(lines.distinct()).where(valid).select("file", "line_no", *cols)
 
 
 def quarantined_typed_flights(lines: DataFrame) -> DataFrame:
-    """Data lines holding a non-integer in an integer field."""
+    """Data lines holding a non-integer in an integer field; only these are shuffled to drop repeats."""
     _, valid = _typed_columns()
-    return _typed_input(lines).where(~valid).select("file", "line_no", "value")
+    return _typed_input(lines).where(~valid).select("file", "line_no", "value").distinct()
 
 
 def load_typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,12 +75,15 @@ def write_trip_ingest(raw: DataFrame, out_dir: str) -> None:
     """Write the typed table partitioned by start month, and the quarantine.
 
     Both writes overwrite, so re-running on the same deliveries leaves the
-    tables unchanged.
+    tables unchanged.  The current trips are found once and kept for both.
     """
-    current = current_trips(raw)
+    current = current_trips(raw).persist()
     typed = typed_trips(current).withColumn("start_month", F.date_format("start_time", "yyyy-MM"))
-    typed.write.mode("overwrite").partitionBy("start_month").parquet(f"{out_dir}/trips")
-    quarantined_trips(current).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    try:
+        typed.write.mode("overwrite").partitionBy("start_month").parquet(f"{out_dir}/trips")
+        quarantined_trips(current).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        current.unpersist()
 
 
 # Columns of the upserted trips table.

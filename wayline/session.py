@@ -63,6 +63,12 @@ def materialise(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system ``path`` names."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``work_dir`` named in this run, once no plan reads it any more."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -53,7 +53,7 @@ def _land(
         return
     run = uuid.uuid4().hex
     folders = [work_dir(spark, "lines"), work_dir(spark, "line-counts")]
-    lines = _numbered_lines(spark, paths, *folders).withColumn("file", _below(delivery_dir, F.col("path")))
+    lines = _numbered_lines(spark, paths, *folders).withColumn("file", path_below(delivery_dir, F.col("path")))
     shape(lines).write.parquet(f"{table_dir}/data/{run}")
     noted = spark.createDataFrame([(path, run) for path in paths], LANDED_SCHEMA)
     noted.coalesce(1).write.mode("append").parquet(f"{table_dir}/landed")
@@ -68,12 +68,20 @@ def _numbered_lines(spark: SparkSession, paths: list[str], lines_dir: str, count
     numbers the lines of its part; how many lie before that part follows from the
     counts of the parts before it.  The files are read once, into ``lines_dir``.
     """
-    spark.read.option("lineSep", "\n").text(paths).select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_block_start").alias("part"),
-        F.monotonically_increasing_id().alias("row"),
-        "value",
-    ).write.parquet(lines_dir)
+    text = spark.read.option("lineSep", "\n").text(paths).select("value", *text_places())
+    return number_lines(text, lines_dir, counts_dir)
+
+
+def text_places() -> list[Column]:
+    """Where a line that Spark reads from a text file stands: the file's ``path`` and the start of its ``part``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return [path.alias("path"), F.col("_metadata.file_block_start").alias("part")]
+
+
+def number_lines(text: DataFrame, lines_dir: str, counts_dir: str) -> DataFrame:
+    """Number the lines of whole files, given as ``(value, path, part)`` in the order in which tasks read them."""
+    spark = text.sparkSession
+    text.withColumn("row", F.monotonically_increasing_id()).write.parquet(lines_dir)
     lines = spark.read.parquet(lines_dir)
     parts = lines.groupBy("path", "part").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,7 +92,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str], lines_dir: str, count
     return numbered.select("path", (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"), "value")
 
 
-def _below(folder: str, path: Column) -> Column:
+def path_below(folder: str, path: Column) -> Column:
     """The part of ``path`` after ``folder``, whatever scheme stands before them."""
     root = folder.rstrip("/").split("://")[-1].removeprefix("file:")
     return F.substring_index(path, f"{root}/", -1)
