@@ -31,16 +31,7 @@ def encode(text: Column, model_file: str) -> Column:
     with open(model_file, "rb") as f:
         model = f.read()
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        split, table = _encoder(model)
-        parts = list(encode_texts(texts, split, table))
-        sizes = np.concatenate([s for _, s in parts]) if parts else np.zeros(0, np.int64)
-        ids = np.concatenate([i for i, _ in parts]) if parts else np.zeros(0, np.int32)
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-
-    return ids_of(text)
+    return F.arrow_udf(lambda texts: _encoded(texts, model), "array<int>")(text)
 
 
 def decode(ids: Column, model_file: str) -> Column:
@@ -48,12 +39,33 @@ def decode(ids: Column, model_file: str) -> Column:
     with open(model_file, "rb") as f:
         model = f.read()
 
-    @F.arrow_udf("string")
-    def text_of(rows: pa.Array) -> pa.Array:
-        processor = _processor(model)
-        return pa.array([processor.decode(row.as_py() or []) for row in rows], pa.string())
+    return F.arrow_udf(lambda rows: _decoded(rows, model), "string")(ids)
+
+
+def round_trip(text: Column, model_file: str) -> Column:
+    """``struct<ids, text>``: the ids of :func:`encode` and the text that they decode to, each made once."""
+    with open(model_file, "rb") as f:
+        model = f.read()
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["ids", "text"])
 
-    return text_of(ids)
+    return F.arrow_udf(both, "struct<ids:array<int>,text:string>")(text)
+
+
+def _encoded(texts: pa.Array, model: bytes) -> pa.Array:
+    split, table = _encoder(model)
+    parts = list(encode_texts(texts, split, table))
+    sizes = np.concatenate([s for _, s in parts]) if parts else np.zeros(0, np.int64)
+    ids = np.concatenate([i for i, _ in parts]) if parts else np.zeros(0, np.int32)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+
+
+def _decoded(ids: pa.Array, model: bytes) -> pa.Array:
+    processor = _processor(model)
+    return pa.array([processor.decode(row.as_py() or []) for row in ids], pa.string())
 
 
 @functools.lru_cache(maxsize=2)

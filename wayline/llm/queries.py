@@ -40,12 +40,13 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as counts and digests."""
     model = _tokenizer_file("piece_bpe_32k.model", tokenizers)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", pieces.round_trip(F.col("text"), model).alias("pieces"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.text", 256).alias("decoded_sha256"),
     )
 
 
