@@ -129,14 +129,15 @@ def test_short_and_linked_lines_of_an_unmarked_article_stay():
     assert main_text(page) == f"Title\nBy Ann\nIn May\n{prose.strip()}\nSource\n{prose.strip()}\nSo.\nEnd."
 
 
-def test_nearest_neighbours(spark):
+@pytest.mark.parametrize(("every", "block_rows"), [(50, 30), (5, 3)])
+def test_nearest_neighbours(spark, every, block_rows):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(200, 16)).round(1)
     vectors[150:160] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(200, None), (201, [0.0] * 16), (202, [float("nan")] * 16), (203, [None] * 16), rows[7]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = nearest(table, F.col("vec_id") % 50 == 0, block_rows=30).orderBy("query_id", "rank").collect()
+    found = nearest(table, F.col("vec_id") % every == 0, block_rows=block_rows).orderBy("query_id", "rank").collect()
     norms = np.linalg.norm(vectors, axis=1)
     for query, part in itertools.groupby(found, lambda r: r.query_id):
         part = list(part)
@@ -144,7 +145,9 @@ def test_nearest_neighbours(spark):
         scores[query] = -2
         assert [r.rank for r in part] == [1, 2, 3, 4, 5]
         assert np.allclose([r.score for r in part], np.sort(scores)[::-1][:5], atol=1e-12)
-    assert len({r.query_id for r in found}) == 4
+        # Copies of one vector tie; the smaller id comes first.
+        assert [r.vec_id for r in part] == np.lexsort((np.arange(200), -scores.round(12)))[:5].tolist()
+    assert len({r.query_id for r in found}) == 200 // every
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 

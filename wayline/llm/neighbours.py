@@ -1,7 +1,8 @@
 """Nearest neighbours by a block matrix join of int8 codes.
 
 Vectors are grouped into blocks, and every block of queries meets every block of
-candidates once.  The product of their int8 codes gives all similarities of such
+candidates once.  The tasks form a grid: a block of queries is copied once for
+each column of it, and a block of candidates once for each row.  The product of their int8 codes gives all similarities of such
 a tile, each with a bound on its error; only pairs that could still be among the
 nearest are computed again from the original vectors, in double precision.  Each
 task keeps the nearest so far of its queries in heaps, whose least entries prune
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from wayline.session import materialise
 
 LEVELS = 127
+# Blocks of queries and of candidates that meet in one task.
+TASK_BLOCKS = (8, 2)
 
 
 def nearest(
@@ -47,17 +50,29 @@ def nearest(
     ).select("id", "v", "query", F.size("v").alias("dims")).distinct()
     # One count fixes the number of blocks, so that a block keeps its size as the table grows.
     sizes = usable.agg(F.count("*").alias("n"), F.count_if("query").alias("q")).first()
-    candidates = _blocks(usable, max(1, -(-sizes["n"] // block_rows)), "")
-    queries = _blocks(usable.where("query"), max(1, -(-sizes["q"] // block_rows)), "query_")
-    tiles = queries.join(candidates, F.col("query_dims") == F.col("dims"))
+    query_blocks, blocks = (max(1, -(-sizes[c] // block_rows)) for c in ("q", "n"))
+    grid_rows, grid_columns = -(-query_blocks // TASK_BLOCKS[0]), -(-blocks // TASK_BLOCKS[1])
+    queries = _blocks(usable.where("query"), query_blocks, "query_").withColumns(
+        {"grid_row": F.col("query_block") % grid_rows, "grid_column": _each(grid_columns)}
+    )
+    candidates = _blocks(usable, blocks, "").withColumns(
+        {"grid_row": _each(grid_rows), "grid_column": F.col("block") % grid_columns}
+    )
+    place = ["grid_row", "grid_column"]
+    # Both sides are dealt by their place in the grid, and tiles are made where their blocks meet.
+    tiles = queries.withColumnRenamed("query_dims", "dims").hint("merge").join(candidates, [*place, "dims"]).drop(*place)
     schema = "query_id bigint, vec_id bigint, score double"
-    tiles = tiles.repartition(F.col("query_block"), F.col("block") % 64).sortWithinPartitions("query_block", "query_dims")
     found = tiles.mapInArrow(lambda batches: _search(batches, k), schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("vec_id").alias(key), "score")
 
 
+def _each(count: int) -> Column:
+    """A row for every number below ``count``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+
 def _blocks(rows: DataFrame, blocks: int, prefix: str) -> DataFrame:
     """Rows of one block as two flat arrays: ids, and vectors end to end."""
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
@@ -67,11 +82,12 @@ def _blocks(rows: DataFrame, blocks: int, prefix: str) -> DataFrame:
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The nearest of each query among the tiles that follow each other with its block."""
     current, ids, queries, heaps = None, None, None, []
     for batch in batches:
         for row in range(batch.num_rows):
             part = {name: batch.column(name)[row] for name in batch.schema.names}
-            block = (part["query_block"].as_py(), part["query_dims"].as_py())
+            block = (part["query_block"].as_py(), part["dims"].as_py())
             if block != current:
                 yield from _emit(ids, heaps)
                 current, (ids, queries) = block, _matrix(part, "query_")
@@ -82,7 +98,7 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
 
 def _matrix(part: dict, prefix: str) -> tuple[np.ndarray, np.ndarray]:
     values = part[prefix + "values"].values.to_numpy()
-    return part[prefix + "ids"].values.to_numpy(), values.reshape(-1, part[prefix + "dims"].as_py())
+    return part[prefix + "ids"].values.to_numpy(), values.reshape(-1, part["dims"].as_py())
 
 
 def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
