@@ -6,6 +6,7 @@ import itertools
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wayline.operators.components import strong_components, weak_components
 from wayline.operators.graph import Graph
@@ -145,3 +146,14 @@ def test_pagerank_until_stable_matches_plain_iteration(spark):
     got = {r["id"]: r["pagerank"] for r in ranks.collect()}
     assert got_rounds == rounds
     assert all(abs(got[v] - rank[v] * len(NAMES) / total) < 1e-9 for v in NAMES)
+
+
+def test_three_cycle_count_never_pairs_a_hubs_routes(spark):
+    spokes = spark.range(30_000).select(F.concat(F.lit("s"), "id").alias("s"))
+    hub = F.lit("hub")
+    routes = spokes.select(F.col("s").alias("src"), hub.alias("dst")).unionByName(
+        spokes.select(hub.alias("src"), F.col("s").alias("dst"))
+    )
+    ring = spark.createDataFrame([("s0", "s1"), ("hub", "hub")], "src string, dst string")
+    # One cycle s0 -> s1 -> hub, the hub's loop with every spoke there and back, and the loop alone.
+    assert three_cycle_count(routes.unionByName(ring)).first()["matches"] == 3 + 3 * 30_000 + 1

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph, route_counts
-from wayline.session import cut_lineage
+from wayline.session import cut_lineage, materialise
 
 
 def find_motif(graph: Graph, pattern: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -72,20 +72,38 @@ def three_cycle_count(edges: DataFrame) -> DataFrame:
 
     Equals trace(A^3) for the edge-count matrix A.  Parallel edges are
     collapsed into route counts before any join, so the join sizes depend on
-    the number of distinct routes, not trips; the two-step product sums
-    counts instead of enumerating matches.
+    the number of distinct routes, not trips.
+
+    A cycle through three different vertices is found once, from the one with the
+    fewest routes, and counts for its three rotations.  A hub's routes are thus never
+    paired with each other, which would take the square of their number.  The other
+    matches hold a self-loop: three times the same, or one with a route there and back.
     """
-    a = route_counts(edges)
-    ab = a.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("count").alias("n1"))
-    bc = a.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("count").alias("n2"))
-    ca = a.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("count").alias("n3"))
-    two_step = (
-        ab.join(bc, "b")
-        .groupBy("a", "c")
-        .agg(F.sum(F.col("n1") * F.col("n2")).alias("paths"))
+    routes = _numbered_routes(edges)
+    loops = routes.where("src = dst").select(F.col("src").alias("a"), F.col("count").alias("loops"))
+    there = routes.where("src < dst").select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("count").alias("n1"))
+    back = routes.where("src > dst").select(F.col("dst").alias("a"), F.col("src").alias("c"), F.col("count").alias("n3"))
+    closing = routes.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("count").alias("n2"))
+    pairs = there.join(back, "a").where("b != c").select("b", "c", F.expr("3 * n1 * n3").alias("n"))
+    # There are far more pairs than routes, so the routes are hashed and the pairs needn't be sorted.
+    cycles = pairs.join(closing.hint("shuffle_hash"), ["b", "c"]).select((F.col("n") * F.col("n2")).alias("n"))
+    both_ways = there.join(back.withColumnRenamed("c", "b"), ["a", "b"]).select(
+        F.explode(F.array("a", "b")).alias("a"), F.expr("n1 * n3").alias("pairs")
     )
-    closed = two_step.join(ca, ["c", "a"])
-    return closed.agg(F.coalesce(F.sum(F.col("paths") * F.col("n3")), F.lit(0)).cast("bigint").alias("matches"))
+    one_loop = both_ways.join(loops, "a").select((3 * F.expr("pairs * loops")).alias("n"))
+    found = cycles.unionByName(one_loop).unionByName(loops.select(F.expr("loops * loops * loops").alias("n")))
+    return found.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("matches"))
+
+
+def _numbered_routes(edges: DataFrame) -> DataFrame:
+    """Route counts between numbered vertices; those with more routes have higher numbers."""
+    routes = materialise(route_counts(edges), "routes")
+    vertices = routes.select(F.explode(F.array("src", "dst")).alias("id")).groupBy("id").agg(F.count("*").alias("routes"))
+    # Numbers follow the sorted order, and written out they stay the same for every reader.
+    numbers = materialise(vertices.orderBy("routes").select("id", F.monotonically_increasing_id().alias("number")), "vertices")
+    for end in ("src", "dst"):
+        routes = routes.join(numbers.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("number", end)
+    return materialise(routes, "numbered-routes")
 
 
 def vehicle_cycles(
