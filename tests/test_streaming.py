@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from wayline.plans.flights import clean_flights
 from wayline.sources.tables import FLIGHT_HEADER
 from wayline.streaming.flights import run_flight_cleaning, run_text_cleaning
@@ -40,6 +42,20 @@ def test_trip_ingest_and_round_trips_stream(spark, tmp_path):
     assert got == [("A", "B", "A", 1200), ("A", "B", "C", 2400)]
 
 
+def test_a_later_revision_replaces_a_streamed_trip(spark, tmp_path):
+    args = f"{tmp_path}/landing/*", str(tmp_path / "t"), str(tmp_path / "ck")
+
+    def deliver(name: str, end: str, end_time: str, month: int) -> list[str]:
+        row = (1, "A", end, 1, "2018-01-01 08:00:00", end_time)
+        trips_frame(spark, [row], f"{name}.csv", dt.datetime(2018, month, 1)).write.parquet(f"{tmp_path}/landing/{name}")
+        return [r["end_station_name"] for r in run_trip_ingest(spark, *args).collect()]
+
+    assert deliver("first", "B", "2018-01-01 08:10:00", 3) == ["B"]
+    assert deliver("older", "C", "2018-01-01 08:10:00", 2) == ["B"]
+    assert deliver("newer", "D", "2018-01-01 08:10:00", 4) == ["D"]
+    assert deliver("unreadable", "E", "soon", 5) == []
+
+
 def test_text_files_are_cleaned_as_they_arrive(spark, tmp_path):
     landing, out, ck = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ck")
 
