@@ -7,7 +7,7 @@ import datetime as dt
 from wayline.plans.flights import clean_flights
 from wayline.sources.tables import FLIGHT_HEADER
 from wayline.streaming.flights import run_flight_cleaning, run_text_cleaning
-from wayline.streaming.trips import run_round_trip_detection, run_trip_ingest
+from wayline.streaming.trips import run_round_trip_detection, run_station_departures, run_trip_ingest
 from tests.trip_rows import GOLDEN, trips_frame
 
 # Made-up airline lines (same layout as the landed text).
@@ -42,6 +42,14 @@ def test_trip_ingest_and_round_trips_stream(spark, tmp_path):
     assert got == [("A", "B", "A", 1200), ("A", "B", "C", 2400)]
 
 
+def test_many_small_files_take_one_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    trips_frame(spark, GOLDEN).repartition(8).write.parquet(f"{landing}/d1")
+    for name, run in {"t": run_trip_ingest, "r": run_round_trip_detection, "d": run_station_departures}.items():
+        run(spark, f"{landing}/*", str(tmp_path / name), str(tmp_path / f"{name}-ck"))
+        assert [f.name for f in (tmp_path / f"{name}-ck").glob("*/commits/[0-9]*")] == ["0"]
+
+
 def test_a_later_revision_replaces_a_streamed_trip(spark, tmp_path):
     args = f"{tmp_path}/landing/*", str(tmp_path / "t"), str(tmp_path / "ck")
 
