@@ -50,6 +50,14 @@ def test_many_small_files_take_one_batch(spark, tmp_path):
         assert [f.name for f in (tmp_path / f"{name}-ck").glob("*/commits/[0-9]*")] == ["0"]
 
 
+def test_round_trips_whose_legs_arrive_in_any_order(spark, tmp_path):
+    args = f"{tmp_path}/landing/*", str(tmp_path / "r"), str(tmp_path / "ck")
+    for i in (1, 2, 0, 4, 5, 3):
+        trips_frame(spark, [GOLDEN[i]]).write.parquet(f"{tmp_path}/landing/d{i}")
+        found = run_round_trip_detection(spark, *args)
+    assert sorted((r["ab_trip_id"], r["bc_trip_id"], r["ca_trip_id"]) for r in found.collect()) == [(1, 2, 3), (4, 5, 6)]
+
+
 def test_a_later_revision_replaces_a_streamed_trip(spark, tmp_path):
     args = f"{tmp_path}/landing/*", str(tmp_path / "t"), str(tmp_path / "ck")
 

@@ -171,6 +171,37 @@ def vehicle_cycles(
     return cycles.drop("ab_step", "bc_step", "ca_step", "bc_next")
 
 
+def cycles_with_new_legs(
+    earlier: DataFrame, new: DataFrame, vehicle: str, time: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Those of ``vehicle_cycles`` over both tables that use at least one ``new`` leg, with the same columns.
+
+    Each is found from its first new leg, so the work grows with the new legs
+    and what they connect to, and no two earlier legs are paired on their own.
+    """
+    cols = ["src", "dst", vehicle, time, *carry]
+
+    def legs(rows: DataFrame, p: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(f"{p}_{c}") for c in cols])
+
+    def follows(p: str, q: str) -> Column:
+        return (
+            (F.col(f"{p}_dst") == F.col(f"{q}_src"))
+            & (F.col(f"{p}_{vehicle}") == F.col(f"{q}_{vehicle}"))
+            & (F.col(f"{p}_{time}") < F.col(f"{q}_{time}"))
+            & (F.col(f"{p}_src") != F.col(f"{q}_src"))
+        )
+
+    both = new.select(*cols).unionByName(earlier.select(*cols))
+    closed = F.col("ca_dst") == F.col("ab_src")
+    first = legs(new, "ab").join(legs(both, "bc"), follows("ab", "bc")).join(legs(both, "ca"), follows("bc", "ca") & closed)
+    second = legs(new, "bc").join(legs(earlier, "ab"), follows("ab", "bc"))
+    second = second.join(legs(both, "ca"), follows("bc", "ca") & closed)
+    third = legs(new, "ca").join(legs(earlier, "bc"), follows("bc", "ca"))
+    third = third.join(legs(earlier, "ab"), follows("ab", "bc") & closed)
+    return first.unionByName(second).unionByName(third)
+
+
 def _step(time: Column, length: int) -> Column:
     return F.floor(time / length)
 
