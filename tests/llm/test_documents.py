@@ -133,6 +133,16 @@ def test_packing_holds_every_token_once(docs):
         assert end <= 256
 
 
+def test_long_white_space_keeps_its_tokens(spark):
+    """A run of a million line feeds ends a made-up text."""
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a  b \n\n c" + "\n" * 1_000_000
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    assert {p.doc_tokens for p in packed} == {len(tokenizer.encode(text, add_special_tokens=False).ids) + 1}
+
+
 @pytest.mark.parametrize("counts", [{}, {1: 5000}, {256: 3, 200: 7, 57: 2, 56: 9}, {129: 10}])
 def test_packing_plan_places_each_rank_once(counts):
     slots = packing.plan_packs(counts, 256)

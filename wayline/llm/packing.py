@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-import re
 import zlib
 from typing import NamedTuple
 
@@ -22,11 +21,10 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.llm.chunks import ChunkTable, encode_texts
 from wayline.session import materialise
 
-# How the byte-level tokenizer splits text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level tokenizer splits text before it merges bytes; ``++`` spares the search any steps back.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
 _PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
@@ -80,16 +78,14 @@ def cut_pieces(docs: DataFrame, ranks_file: str, key: str, text: str, size: int,
 
     @F.arrow_udf(_PIECES)
     def pieces_of(texts: pa.Array) -> pa.Array:
-        split, table = _tokenizer(ranks)
+        tokens = tokenizer(ranks)
         rows = []
-        for ids, sizes in encode_texts(texts, split, table):
-            end = 0
-            for n in sizes.tolist():
-                doc = np.append(ids[end : end + n], end_id).astype("<u4")
-                end += n
-                rows.append(
-                    [(i, len(p := doc[i : i + size]), zlib.crc32(p), n + 1) for i in range(0, n + 1, size)]
-                )
+        for text in texts:
+            ids = tokens.encode_to_numpy(text.as_py() or "", allowed_special="all")
+            doc = np.append(ids, end_id).astype("<u4")
+            rows.append(
+                [(i, len(p := doc[i : i + size]), zlib.crc32(p), len(doc)) for i in range(0, len(doc), size)]
+            )
         kind = pa.struct([(c, pa.int64()) for c in ("start", "length", "ids_crc32", "doc_tokens")])
         flat = [piece for row in rows for piece in row]
         columns = [pa.array([p[i] for p in flat], pa.int64()) for i in range(4)]
@@ -144,15 +140,9 @@ def pack_documents(
 
 
 @functools.lru_cache(maxsize=2)
-def _tokenizer(ranks: bytes):
+def tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a vocabulary.  It keeps nothing of the texts it encodes."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    tokens = tiktoken.Encoding(
+    return tiktoken.Encoding(
         "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)}
     )
-    # A token never spans the start of " x"; only around an end-of-text mark does the split depend on more.
-    before_word = re.compile(r"(?= \S)")
-
-    def split(text: str) -> list[str]:
-        return [text] if END_OF_TEXT in text else before_word.split(text)
-
-    return split, ChunkTable(lambda chunks: [tokens.encode(c, allowed_special="all") for c in chunks])
