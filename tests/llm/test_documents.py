@@ -153,31 +153,38 @@ def test_packing_plan_places_each_rank_once(counts):
 
 
 def linked_groups(rows: list, size: int, percent: int) -> Counter:
-    """(key, set size, smallest key of the group) of every row, from all pairs of sets."""
+    """(key, set size, smallest key of the group, linked sets) of every row, from all pairs of sets."""
     sets = []
     for row in rows:
         words = tuple((row.text or "").encode().lower().split())
         sets.append({words[i : i + size] for i in range(max(1, len(words) - size + 1))} if words else set())
     groups = list(range(len(rows)))
+    links = defaultdict(set)
     for i, one in enumerate(sets):
         for j, other in enumerate(sets[:i]):
             if one and 100 * len(one & other) >= percent * len(one | other):
                 groups = [groups[j] if g == groups[i] else g for g in groups]
+                if one != other:
+                    links[frozenset(one)].add(frozenset(other))
+                    links[frozenset(other)].add(frozenset(one))
     expected = Counter()
     for i, row in enumerate(rows):
         ids = [r.doc_id for r, g in zip(rows, groups) if g == groups[i] and r.doc_id is not None]
-        expected[row.doc_id, len(sets[i]), (min(ids) if ids else None) if sets[i] else row.doc_id] += 1
+        smallest = (min(ids) if ids else None) if sets[i] else row.doc_id
+        expected[row.doc_id, len(sets[i]), smallest, len(links[frozenset(sets[i])])] += 1
     return expected
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_jaccard_groups(docs, size, percent):
     found = set_join.jaccard_groups(docs, size=size, percent=percent).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == linked_groups(docs.collect(), size, percent)
+    found = Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found)
+    assert found == linked_groups(docs.collect(), size, percent)
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (1, 80)])
-def test_jaccard_groups_of_short_texts_near_the_threshold(spark, size, percent):
+def test_jaccard_groups_of_short_texts_near_the_threshold(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 2)
     rng = random.Random(size)
     texts = []
     for base in range(60):
@@ -188,7 +195,8 @@ def test_jaccard_groups_of_short_texts_near_the_threshold(spark, size, percent):
             texts.append(" ".join([*words[start:end], *(f"new{rng.random()}" for _ in range(rng.randint(0, 3)))]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = set_join.jaccard_groups(docs, size=size, percent=percent).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == linked_groups(docs.collect(), size, percent)
+    found = Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found)
+    assert found == linked_groups(docs.collect(), size, percent)
 
 
 def test_further_links_merge_groups(spark):

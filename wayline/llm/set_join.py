@@ -16,16 +16,20 @@ least ``t``.  The join never looks at all pairs:
   other pairs.  What is left is checked on the full sets.
 
 Links found first form groups; a second pass over the lists compares only sets
-that are still in different groups, so no link is lost.
+that are still in different groups, so no two linked sets end in different groups.
+Every link then lies inside a group.  There all sets are compared, block by block,
+to count the links of each.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +40,11 @@ from wayline.session import materialise
 
 # A sketch is part of every index row, so its width is fixed: a long text has many rows.
 SKETCH_BITS = 512
+# One task compares two blocks of a group at a time; so many sets, and shingles in all, are in a block.
+BLOCK_SETS = 512
+BLOCK_SHINGLES = 1_000_000
+# How many different shingles are compared at once.
+COLUMNS = 4096
 _SETS = "id bigint, set_id bigint, n bigint, counted bigint, sketch binary, shingles array<bigint>"
 
 
@@ -135,17 +144,23 @@ def _pairs(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
 
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One shingle's members at a time, those with the most room for an overlap first."""
+    for table in _whole_runs(batches, "shingle"):
+        yield from _split(table)
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows, sorted by ``key``, in tables that hold all rows of each of their keys."""
     rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
-        shingles = rest["shingle"].to_numpy()
-        if len(shingles) and shingles[0] != shingles[-1]:
-            last = int(np.flatnonzero(shingles != shingles[-1])[-1]) + 1
-            yield from _split(rest.slice(0, last))
+        keys = rest[key].to_numpy()
+        if len(keys) and keys[0] != keys[-1]:
+            last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1
+            yield rest.slice(0, last)
             rest = rest.slice(last)
     if rest is not None and len(rest):
-        yield from _split(rest)
+        yield rest
 
 
 def _split(table: pa.Table) -> Iterator[dict]:
@@ -229,6 +244,66 @@ def _check(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * union).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _links_per_set(full: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, n_links)``: with how many other sets each set links, for the sets of all groups of several.
+
+    A large group is dealt into blocks, and each two of its blocks are compared in one place.
+    """
+    grouped = groups.select(F.col("id").alias("set_id"), "component").join(sizes, "set_id")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    several = grouped.groupBy("component").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1")
+    dealt = grouped.join(several, "component").select("set_id", "component", "blocks")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    dealt = full.join(dealt, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    both = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
+    dealt = dealt.select(both.alias("both"), "set_id", (F.col("other") - F.col("block")).alias("side"), "shingles")
+    counted = (
+        dealt.repartition("both")
+        .sortWithinPartitions("both")
+        .mapInArrow(functools.partial(_count_links, percent=percent), "set_id bigint, n_links bigint")
+    )
+    return counted.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _count_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for table in _whole_runs(batches, "both"):
+        both, side = table["both"].to_numpy(), table["side"].to_numpy()
+        shingles = pa.concat_arrays(table["shingles"].chunks)
+        values, sizes = shingles.flatten().to_numpy(), pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        counts = np.zeros(len(both), np.int64)
+        for start, stop in itertools.pairwise([0, *(np.flatnonzero(np.diff(both)) + 1).tolist(), len(both)]):
+            at = slice(start, stop)
+            counts[at] = _linked(values[ends[start] : ends[stop]], sizes[at], side[at], percent)
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(table["set_id"].chunks), pa.array(counts)], ["set_id", "n_links"])
+
+
+def _linked(values: np.ndarray, sizes: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
+    """With how many sets of the other side each set links; sets with side 0 are compared with each other.
+
+    ``values`` holds the sets' shingles in a row.
+    """
+    _, columns, times = np.unique(values, return_inverse=True, return_counts=True)
+    # Only shingles of several sets count, numbered from 0 and in order.
+    columns = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[columns]
+    order = np.argsort(columns, kind="stable")[np.count_nonzero(columns < 0) :]
+    columns, owners = columns[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    one, other = np.flatnonzero(side >= 0), np.flatnonzero(side <= 0)
+    common = np.zeros((len(one), len(other)))
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        start, stop = np.searchsorted(columns, [first, first + COLUMNS])
+        held = np.zeros((len(sizes), int(columns[stop - 1]) + 1 - first), np.float32)
+        held[owners[start:stop], columns[start:stop] - first] = 1
+        common += held[one] @ held[other].T
+    union = sizes[one][:, None] + sizes[other] - common
+    links = (100 * common >= percent * union) & (one[:, None] != other)
+    counts = np.zeros(len(sizes), np.int64)
+    counts[one] = links.sum(axis=1)
+    if side.any():
+        counts[other] = links.sum(axis=0)
+    return counts
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups after further links: only groups that such a link touches are searched again."""
     one, other = groups.toDF("src", "one"), groups.toDF("dst", "other")
@@ -246,15 +321,15 @@ def jaccard_groups(
     A document's set holds the distinct runs of ``size`` words (A to Z in lower
     case); a text with fewer words has one, the whole of it.  Returns a row per
     input row: the key, ``n_shingles``, ``component_id`` (the smallest key
-    reachable by links, its own included) and ``n_links`` (long): the other
-    different sets it was checked to be linked with.  Null, empty and blank
+    reachable by links, its own included) and ``n_links`` (long): how many other
+    different sets it is linked with.  Null, empty and blank
     texts have no shingles and no links.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = materialise(rows.mapInArrow(functools.partial(_describe, size=size, percent=percent), _SETS), "sets")
     index = materialise(_index(sets.where("n > 0"), percent), "index-lists")
     # Of texts with the same set one is enough to check it.
-    active = index.select("set_id").distinct()
+    active = index.select("set_id", "n").distinct()
     keepers = sets.groupBy("set_id").agg(F.min("id").alias("id")).join(active, "set_id", "left_semi")
     keepers = materialise(keepers.select("id").distinct(), "indexed-texts")
     # Written out, the ids have a known size, by which Spark chooses the join.
@@ -272,13 +347,13 @@ def jaccard_groups(
     more = _candidates(labelled, percent, True).join(pairs, ["a", "b"], "left_anti")
     more = materialise(_check(more, full, percent), "more-links")
     if not more.isEmpty():
-        links = links.unionByName(more)
         groups = _merged(groups, more)
-    ends = links.select(F.explode(F.array("src", "dst")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("n_links"))
     found = sets.select("id", "set_id", "n").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-    found = found.join(ends, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    found = found.withColumn("component", F.coalesce("component", "set_id"))
     smallest = found.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     found = found.join(smallest, "component", "left")
+    # Joined last, so that Spark leaves the count out where nobody reads it.
+    found = found.join(_links_per_set(full, groups, active, percent), "set_id", "left")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(
         F.col("id").alias(key),
