@@ -50,3 +50,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         one = [(" 1 ", 'x, "y"', None, "one.csv"), ("1", None, "007", "one.csv"), ("1", None, "007", "one.csv")]
         two = [(None, "back\\slash", "3", "two.csv"), (None, "é", None, "two.csv")]
         assert found == sorted(one + two, key=str)
+
+
+def test_records_of_one_large_csv_file_land_from_several_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "big.csv").write_text("a,b\n" + "".join(f"{i},{i % 7}\n" for i in range(30_000)))
+    settings = {"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.shuffle.partitions": "20"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        land_csv(spark, str(tmp_path / "in"), str(tmp_path / "table"), ["b", "a"])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list((tmp_path / "table" / "data").rglob("part-*.parquet"))) > 1
+    found = {(int(row.a), int(row.b)) for row in read_landed(spark, str(tmp_path / "table")).collect()}
+    assert found == {(i, i % 7) for i in range(30_000)}

@@ -119,10 +119,13 @@ def land_csv(
     its column is missing.  Quoted fields may hold commas and doubled quotes, but no
     line feeds.  Files that landed before are skipped.
     """
+    headers_dir = work_dir(spark, "headers")
 
     def shape(lines: DataFrame) -> DataFrame:
         lines = lines.withColumn("value", F.regexp_replace("value", "\r$", ""))
-        headers = lines.where("line_no = 1").select("path", F.col("value").alias("header"))
+        lines.where("line_no = 1").select("path", F.col("value").alias("header")).write.parquet(headers_dir)
+        # Written out, the headers have a known size, so that a large file's records needn't meet in one task.
+        headers = spark.read.parquet(headers_dir)
         width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0]
         fields = ", ".join(f"c{i} string" for i in range(width))
 
@@ -131,12 +134,15 @@ def land_csv(
             rows = rows.withColumn("record", F.from_csv(text, fields, {"escape": '"'}))
             return rows.withColumn(name, F.array(*(f"record.c{i}" for i in range(width)))).drop(text, "record")
 
-        headers = parsed(headers, "header", "names")
+        # Looked up once a file, not once a record.
+        places = {name: F.nullif(F.array_position("names", name).cast("int") - 1, F.lit(-1)) for name in columns}
+        found = F.struct(*(place.alias(name) for name, place in places.items()))
+        headers = parsed(headers, "header", "names").select("path", found.alias("places"))
         records = parsed(lines.where("line_no > 1 and value != ''"), "value", "fields").join(headers, "path")
-        places = {name: F.array_position("names", name).cast("int") - 1 for name in columns}
         return records.select(
-            *(F.nullif(F.get("fields", F.nullif(place, F.lit(-1))), F.lit("")).alias(c) for c, place in places.items()),
+            *(F.nullif(F.get("fields", F.col("places")[c]), F.lit("")).alias(c) for c in columns),
             F.substring_index("path", "/", -1).alias("source_file"),
         )
 
     _land(spark, delivery_dir, table_dir, suffix, shape)
+    discard(spark, headers_dir)
