@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from wayline.plans import delay_forecasts
 from wayline.plans.delay_models import training_rows
@@ -47,3 +50,16 @@ def test_the_penalty_with_the_least_loss_is_chosen_and_saved(spark, data_root, t
     _, test = training_rows(spark, data_dir)
     scored = PipelineModel.load(str(tmp_path / "model")).transform(test)
     assert delay_forecasts._log_loss(scored) == pytest.approx(best.test_log_loss)
+
+
+def test_penalties_are_fitted_side_by_side(spark, data_root, monkeypatch):
+    monkeypatch.setattr(delay_forecasts, "PENALTIES", (0.3, 0.1))
+    both, fit = Barrier(2, timeout=60), LogisticRegression.fit
+
+    def fit_with_another(learner, rows):
+        both.wait()  # fails unless a second fit starts before this one ends
+        return fit(learner, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit_with_another)
+    (found,) = delay_forecasts._fit_penalties([training_rows(spark, f"{data_root}/sf0.001")])
+    assert {penalty: model.stages[-1].getRegParam() for penalty, (_, model) in found.items()} == {0.3: 0.3, 0.1: 0.1}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +21,10 @@ PENALTIES = (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 FOLDS = 3
 # Rounds after which a fit counts as stuck; fits converge long before.
 MOST_ROUNDS = 1000
+# Each round of a fit is a short job that leaves most cores idle, so that many fits run side by side.
+FITS_AT_ONCE = 12
+# Rows for one task of a round; with fewer, starting the task would take longer than its work.
+ROWS_PER_TASK = 500_000
 
 # What is known of a flight when it is due to leave.
 KNOWN_CATEGORIES = ("Month", "DayofMonth", "DayOfWeek", "UniqueCarrier", "Origin", "hour")
@@ -28,20 +36,36 @@ def _log_loss(scored: DataFrame) -> float:
     return scored.agg(F.avg(-F.ln(given))).first()[0]
 
 
-def _fit_penalties(train: DataFrame, test: DataFrame) -> dict[float, tuple[float, PipelineModel]]:
-    """Per penalty: the log loss on ``test`` and the whole model, with codes and deviations learned on ``train``."""
+def _fit_penalties(splits: list[tuple[DataFrame, DataFrame]]) -> list[dict[float, tuple[float, PipelineModel]]]:
+    """For each ``(train, test)``, per penalty: the log loss on ``test`` and the whole model.
+
+    Category codes and deviations are learned on ``train`` alone, once for all penalties.
+    """
     *scaling, learner = logistic_stages().getStages()
-    prepare = Pipeline(stages=[*feature_stages().getStages(), *scaling]).fit(train)
-    rows, unseen = (prepare.transform(part).select("features", "binaryLabel").cache() for part in (train, test))
-    found = {}
+    stages = Pipeline(stages=[*feature_stages().getStages(), *scaling])
+    prepared = []
+
+    def fitted(penalty: float, split: int) -> tuple[float, PipelineModel]:
+        prepare, rows, unseen = prepared[split]
+        model = learner.copy({learner.regParam: penalty, learner.maxIter: MOST_ROUNDS}).fit(rows)
+        return _log_loss(model.transform(unseen)), PipelineModel([*prepare.stages, model])
+
     try:
-        for penalty in PENALTIES:
-            model = learner.copy({learner.regParam: penalty, learner.maxIter: MOST_ROUNDS}).fit(rows)
-            found[penalty] = _log_loss(model.transform(unseen)), PipelineModel([*prepare.stages, model])
+        for split in splits:
+            prepare = stages.fit(split[0])
+            rows, unseen = (prepare.transform(part).select("features", "binaryLabel") for part in split)
+            rows = rows.coalesce(split[0].count() // ROWS_PER_TASK + 1)
+            prepared.append((prepare, rows.cache(), unseen.cache()))
+        # Small penalties take the most rounds, so they come first.
+        fits = list(product(sorted(PENALTIES), range(len(splits))))
+        run = inheritable_thread_target(splits[0][0].sparkSession)(fitted)
+        with ThreadPool(min(FITS_AT_ONCE, len(fits))) as pool:
+            found = dict(zip(fits, pool.starmap(run, fits, chunksize=1)))
     finally:
-        rows.unpersist()
-        unseen.unpersist()
-    return found
+        for _, *parts in prepared:
+            for part in parts:
+                part.unpersist()
+    return [{penalty: found[penalty, i] for penalty in PENALTIES} for i in range(len(splits))]
 
 
 def delay_model_tuning(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -56,8 +80,8 @@ def delay_model_tuning(spark: SparkSession, data_dir: str, model_dir: str | None
     # Every fit reads the rows many times, so they are written in partitions of a good size first.
     train, test = (materialise(rows.hint("rebalance"), "flights") for rows in training_rows(spark, data_dir))
     fold = F.col("Month").cast("int") % FOLDS
-    folds = [_fit_penalties(train.where(fold != i), train.where(fold == i)) for i in range(FOLDS)]
-    whole = _fit_penalties(train, test)
+    splits = [(train.where(fold != i), train.where(fold == i)) for i in range(FOLDS)]
+    *folds, whole = _fit_penalties([*splits, (train, test)])
     losses = {penalty: sum(found[penalty][0] for found in folds) / FOLDS for penalty in PENALTIES}
     best = min(PENALTIES, key=lambda penalty: (losses[penalty], -penalty))
     whole[best][1].write().overwrite().save(model_dir or work_dir(spark, "tuned-delay-model"))
